@@ -16,16 +16,19 @@ from shelfwatch.operators.ranking import top_k_per_group
 
 
 def moving_average(series: DataFrame, keys: list[str], window: int = 5,
-                   value: str = "value", out: str = "sma") -> DataFrame:
+                   value: str = "value", out: str = "sma", exact: bool = True) -> DataFrame:
     """Trailing mean over ``window`` rows of each key's series, null until the window is full.
 
-    Values are added as exact decimals, so the average does not depend on
-    the order a sum happens to be taken in.
+    With ``exact`` the values (money totals with at most six decimals) are
+    added as decimals, so the average does not depend on summation order.
     """
     w = Window.partitionBy(*keys).orderBy("date").rowsBetween(-(window - 1), 0)
     full = F.count(F.lit(1)).over(w) == F.lit(window)
-    total = F.sum(money(value)).over(w)
-    return series.withColumn(out, F.when(full, (total / F.lit(window)).cast("double")))
+    if exact:
+        mean = (F.sum(money(value)).over(w) / F.lit(window)).cast("double")
+    else:
+        mean = F.avg(F.col(value)).over(w)
+    return series.withColumn(out, F.when(full, mean))
 
 
 def sma_trend(history: DataFrame, keys: list[str]) -> DataFrame:
@@ -70,7 +73,7 @@ def item_sma_history(daily_by_item: DataFrame, window: int = 5) -> DataFrame:
     """
     w = Window.partitionBy("itemid").orderBy("date").rowsBetween(-(window - 1), 0)
     full = F.count(F.lit(1)).over(w) == F.lit(window)
-    wsum = F.when(full, F.sum("itemsoldcntshow").over(w))
+    wsum = F.when(full, F.sum("value").over(w))
     return (daily_by_item.select("itemid", "date", F.col("itemsoldcntshow").alias("value"))
             .withColumn("_wsum", wsum)
             .withColumn("sma", (F.col("_wsum") / F.lit(window)).cast("double")))

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from tests.conftest import TABLE_NAMES
@@ -21,14 +22,16 @@ def duckdb_result(sql: str, base: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
