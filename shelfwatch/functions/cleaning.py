@@ -60,23 +60,23 @@ def sold_count_legacy(text: Column) -> Column:
     cleaned = F.trim(F.replace(F.replace(F.replace(text, F.lit("."), F.lit("")),
                                          F.lit("K sold"), F.lit("00")),
                                F.lit(" sold"), F.lit("")))
-    return F.when(cleaned.rlike(INTEGER_PATTERN), F.try_cast(cleaned, "bigint"))
+    return F.when(cleaned.rlike(INTEGER_PATTERN), cleaned.try_cast("bigint"))
 
 
 def discount_pct(text: Column) -> Column:
     """'35% Off' -> 35; any other text gives null."""
     return F.when(text.rlike(DISCOUNT_PATTERN),
-                  F.try_cast(F.regexp_extract(text, DISCOUNT_PATTERN, 1), "int"))
+                  F.regexp_extract(text, DISCOUNT_PATTERN, 1).try_cast("int"))
 
 
 def number(text: Column) -> Column:
     """A decimal number written as text; null when the text is not one."""
-    return F.when(text.rlike(NUMBER_PATTERN), F.try_cast(F.trim(text), "double"))
+    return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
 def integer(text: Column) -> Column:
     """An integer written as text; null when the text is not one."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def empty_as_zero(text: Column, parsed: Column) -> Column:
