@@ -81,12 +81,12 @@ t AS (
          ELSE 'ok' END AS outcome
   FROM r),
 it AS (
-  SELECT t.response_id, t.run_date, t.category, s.slot,
+  SELECT t.response_id, t.run_date, t.category, t.position, t.page, t.fetched_at, s.slot,
          json_extract(t.arr, '$[' || s.slot || ']') AS e
   FROM t, LATERAL (SELECT CAST(unnest(range(CAST(json_array_length(t.arr) AS BIGINT))) AS INTEGER) AS slot) s
   WHERE t.outcome = 'ok'),
 raw AS (
-  SELECT response_id, slot, run_date AS date, category,
+  SELECT response_id, slot, run_date AS date, category, position, page, fetched_at,
          json_extract_string(e, '$.itemId') AS item_id,
          json_extract_string(e, '$.price') AS price,
          json_extract_string(e, '$.itemSoldCntShow') AS sold_text,
