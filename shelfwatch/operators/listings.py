@@ -20,6 +20,10 @@ from shelfwatch.sources.responses import field_is_string, field_json, field_text
 LISTING_COLUMNS = ["response_id", "slot", "date", "category", "itemid", "price", "itemsoldcntshow",
                    "name", "instock", "discount", "ratingscore", "review"]
 
+LISTING_SCHEMA = ("response_id bigint, slot int, date date, category string, itemid bigint, "
+                  "price double, itemsoldcntshow bigint, name string, instock boolean, discount int, "
+                  "ratingscore double, review bigint")
+
 MISSING_ITEMID = "missing_itemid"
 BAD_PRICE = "bad_price"
 BAD_SOLD = "bad_sold"

@@ -281,3 +281,13 @@ SELECT f.date, f.itemid, c.category, f.itemsoldcntshow, f.previous_sold,
        f.itemsoldcntshow - f.previous_sold AS diff_sales, f.seq
 FROM first_changes f LEFT JOIN cat c USING (itemid)
 WHERE f.itemsoldcntshow < f.previous_sold"""
+
+CATEGORY_KPI_CARDS_SQL = _PERIODS_CTE + """
+SELECT category,
+       COALESCE(format('{:,.2f}', total_revenue), 'Not Available') AS revenue_text,
+       COALESCE(format('{:,.2f}', CAST(total_units AS DOUBLE)), 'Not Available') AS units_text,
+       COALESCE(format('{:,.2f}', avg_price), 'Not Available') AS price_text,
+       COALESCE(format('{:,.2f}', units_change_pct), 'Not Available') AS units_change_text,
+       COALESCE(format('{:,.2f}', revenue_change_pct), 'Not Available') AS revenue_change_text,
+       COALESCE(format('{:,.2f}', price_change), 'Not Available') AS price_change_text
+FROM kpis"""

@@ -64,17 +64,23 @@ def daily_rows(responses: DataFrame) -> DataFrame:
     return ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at")
 
 
+DAILY_CHANGE_COLUMNS = ["itemid", "date", "itemsoldcntshow", "price", "previous_price",
+                        "previous_sold", "response_id", "slot"]
+
+
 def daily_changes(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Changes of typed rows in (date, position, page, fetched_at, response_id, slot) order."""
+    """Changes of typed rows in (date, position, page, fetched_at, response_id, slot) order.
+
+    The order columns are kept next to the change columns.
+    """
     out = ch.capture(rows, catalog, DAILY_RUN_GROUP, DAILY_RUN_WITHIN)
-    return out.select("itemid", "date", "itemsoldcntshow", "price", "previous_price",
-                      "previous_sold", "response_id", "slot")
+    return out.select(*DAILY_CHANGE_COLUMNS, "position", "page", "fetched_at")
 
 
 def daily_tracking_run(spark, base):
     """Landed responses to typed listings to change-log rows, end to end."""
     rows = daily_rows(tables.page_responses(spark, base))
-    return daily_changes(rows, tables.product_catalog(spark, base))
+    return daily_changes(rows, tables.product_catalog(spark, base)).select(*DAILY_CHANGE_COLUMNS)
 
 
 def duplicate_catalog_items(spark, base):
