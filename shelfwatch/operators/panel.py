@@ -30,11 +30,14 @@ def build_panel(changes: DataFrame, catalog: DataFrame,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Log rows plus one filled row (null seq) per missing (item, day).
 
-    Plan: a per-(item, day, seq range) summary of last/first known values;
-    the calendar per item (a generator, not a join) left-joined to it; a
-    per-item window over that day-level table (one row per day or seq range,
-    so bounded per item) carries values across days; finally the log rows
-    are filled inside their own day groups.  The log itself is shuffled once.
+    Plan: a per-(item, day, seq range) summary of last/first known values
+    (aggregated map-side); the calendar per item (a generator, not a join)
+    left-joined to it; a per-item window over that day-level table (one row
+    per day or seq range, so bounded per item, however hot) carries values
+    across days; finally the day-level table is left-joined to the log rows
+    -- days without rows stay as one filler row each -- and values are
+    filled inside each (item, day, seq range) group.  The log is shuffled
+    once, and the day-level table is computed once.
     """
     lo, hi = date_bounds(changes)
     log = changes.select(*[c for c in PANEL_COLUMNS if c != "category"]).withColumn(
@@ -48,16 +51,9 @@ def build_panel(changes: DataFrame, catalog: DataFrame,
         F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("date"))
     dense = calendar.join(summary, ["itemid", "date"], "left")
     carried = carry_across_groups(dense, "itemid", group_order, PANEL_VALUES)
-
-    filler = carried.filter(F.col("_b").isNull()).select(
-        "itemid", "date", "category",
-        *[F.coalesce(F.col(f"_carry_{c}"), F.col(f"_head_{c}")).alias(c) for c in PANEL_VALUES],
-        F.lit(None).cast("bigint").alias("seq"))
-
-    observed = carried.filter(F.col("_b").isNotNull())
-    real = fill_within_groups(log, observed, "itemid", group_order, ["seq"], PANEL_VALUES,
-                              extra=["category"]).select(*PANEL_COLUMNS)
-    return real.unionByName(filler.select(*PANEL_COLUMNS))
+    filled = fill_within_groups(log, carried, "itemid", group_order, ["seq"], PANEL_VALUES,
+                                extra=["category"], keep_empty_groups=True)
+    return filled.select(*PANEL_COLUMNS)
 
 
 def daily_totals(panel: DataFrame, key: str) -> DataFrame:

@@ -44,9 +44,13 @@ def chain_previous(rows: DataFrame, key: str, group_order: Sequence[str],
     """
     gkeys = [key, *group_order]
     state = F.struct(*[F.col(c) for c in state_cols])
-    within = F.struct(*[F.col(c) for c in within_order])
+    within = _order_value(within_order)
 
-    summary = rows.groupBy(*gkeys).agg(F.max_by(state, within).alias("_last"))
+    # Rows equal in order are identical copies, so taking each state column's
+    # last value separately gives the last row's state.
+    summary = (rows.groupBy(*gkeys)
+               .agg(*[F.max_by(F.col(c), within).alias(f"_l_{c}") for c in state_cols])
+               .select(*gkeys, F.struct(*[F.col(f"_l_{c}").alias(c) for c in state_cols]).alias("_last")))
     by_key = Window.partitionBy(key).orderBy(*[F.col(c) for c in group_order])
     summary = summary.withColumn("_entry", F.lag("_last").over(by_key))
     if seed is not None:
@@ -61,10 +65,21 @@ def chain_previous(rows: DataFrame, key: str, group_order: Sequence[str],
             .drop("_entry"))
 
 
+def _order_value(within_order: Sequence[str]) -> Column:
+    """The in-group order as one value: the column itself when there is one.
+
+    A scalar ordering keeps max_by/min_by buffers fixed-width, so Spark can
+    use hash aggregation instead of sorting the rows.
+    """
+    if len(within_order) == 1:
+        return F.col(within_order[0])
+    return F.struct(*[F.col(c) for c in within_order])
+
+
 def group_fill_summary(rows: DataFrame, key: str, group_order: Sequence[str],
                        within_order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Per group: the last and the first non-null value of every column."""
-    within = F.struct(*[F.col(c) for c in within_order])
+    within = _order_value(within_order)
     aggs = []
     for c in cols:
         present = F.when(F.col(c).isNotNull(), within)
@@ -93,19 +108,26 @@ def carry_across_groups(groups: DataFrame, key: str, group_order: Sequence[str],
 
 def fill_within_groups(rows: DataFrame, carried: DataFrame, key: str,
                        group_order: Sequence[str], within_order: Sequence[str],
-                       cols: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+                       cols: Sequence[str], extra: Sequence[str] = (),
+                       keep_empty_groups: bool = False) -> DataFrame:
     """Forward fill inside each group, then from earlier groups, then backward.
 
     A null takes the last non-null value before it in order (inside the group
     first, then ``_carry_<c>`` from earlier groups); failing that the key's
     first non-null value (``_head_<c>``).  ``extra`` columns of ``carried``
-    (group-level attributes) are attached to the rows as well.
+    (group-level attributes) are attached to the rows as well.  With
+    ``keep_empty_groups`` a group of ``carried`` without rows (for instance a
+    calendar day with no observation) yields one row of its own, filled from
+    the carried values.
     """
     gkeys = [key, *group_order]
     keep = [*gkeys, *extra] + [f"_carry_{c}" for c in cols] + [f"_head_{c}" for c in cols]
     upto = (Window.partitionBy(*gkeys).orderBy(*[F.col(c) for c in within_order])
             .rowsBetween(Window.unboundedPreceding, 0))
-    out = rows.join(carried.select(*keep), gkeys, "inner")
+    if keep_empty_groups:
+        out = carried.select(*keep).join(rows, gkeys, "left")
+    else:
+        out = rows.join(carried.select(*keep), gkeys, "inner")
     for c in cols:
         out = out.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(upto),
                                            F.col(f"_carry_{c}"), F.col(f"_head_{c}")))
