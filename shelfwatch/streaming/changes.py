@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import changes as ch
 from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS, PRODUCT_CHANGES
 from shelfwatch.session import work_dir
+from shelfwatch.streaming.control import run_to_end
 from shelfwatch.sources import tables
 from shelfwatch.sources.store import TableStore
 
@@ -63,7 +64,7 @@ def track_changes_stream(spark: SparkSession, base: str) -> DataFrame:
     store = TableStore(spark, f"{root}/store")
     query = start(tables.stream_table(spark, base, "listing_snapshot"),
                   tables.product_catalog(spark, base), store, f"{root}/checkpoint")
-    query.awaitTermination()
+    run_to_end(query)
     if not store.has(CHANGES):
         return spark.createDataFrame([], PRODUCT_CHANGES)
     return store.read(CHANGES).select(*CHANGE_COLUMNS)

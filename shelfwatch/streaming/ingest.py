@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import listings as ls
 from shelfwatch.session import work_dir
+from shelfwatch.streaming.control import run_to_end
 from shelfwatch.sources import responses as rs
 from shelfwatch.sources import tables
 from shelfwatch.sources.store import TableStore
@@ -48,7 +49,7 @@ def ingest_pages_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "ingest-stream")
     store = TableStore(spark, f"{root}/store")
     query = start(tables.stream_table(spark, base, "page_responses"), store, f"{root}/checkpoint")
-    query.awaitTermination()
+    run_to_end(query)
     if not store.has(SNAPSHOT):
         return spark.createDataFrame([], ls.LISTING_SCHEMA)
     return store.read(SNAPSHOT).select(*ls.LISTING_COLUMNS)
