@@ -23,11 +23,12 @@ def first_catalog_row(catalog: DataFrame, columns: Sequence[str] = ("category",
     """One row per item: the given columns of its catalog row with the smallest catalog_seq.
 
     An aggregate, not a window: it is combined map-side, so an item stored
-    many times never gathers its rows in one task.
+    many times never gathers its rows in one task.  One min_by per column
+    (rows equal in catalog_seq are identical copies) lets unused columns be
+    pruned from the scan.
     """
-    first = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("catalog_seq")).alias("_first")
-    return (catalog.groupBy("itemid").agg(first)
-            .select("itemid", *[F.col(f"_first.{c}").alias(c) for c in columns]))
+    return catalog.groupBy("itemid").agg(
+        *[F.min_by(F.col(c), F.col("catalog_seq")).alias(c) for c in columns])
 
 
 def enrich_changes(changes: DataFrame, catalog: DataFrame,
@@ -37,11 +38,15 @@ def enrich_changes(changes: DataFrame, catalog: DataFrame,
 
 
 def first_change_per_day(changes: DataFrame) -> DataFrame:
-    """Per (date, itemid) the change row with the smallest seq, all columns as stored."""
-    cols = [c for c in changes.columns if c not in ("date", "itemid")]
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("seq")).alias("_row")
-    return (changes.groupBy("date", "itemid").agg(first)
-            .select("date", "itemid", *[F.col(f"_row.{c}").alias(c) for c in cols]))
+    """Per (date, itemid) the change row with the smallest seq, all columns as stored.
+
+    Rows equal in seq are identical copies, so taking each column's value
+    at the smallest seq gives that row; columns a report does not use are
+    pruned from the aggregate and the scan.
+    """
+    cols = [c for c in changes.columns if c not in ("date", "itemid", "seq")]
+    return changes.groupBy("date", "itemid").agg(
+        *[F.min_by(F.col(c), F.col("seq")).alias(c) for c in cols], F.min("seq").alias("seq"))
 
 
 def with_sales(changes: DataFrame) -> DataFrame:
