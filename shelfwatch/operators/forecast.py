@@ -66,16 +66,17 @@ def category_series(daily_by_category: DataFrame) -> DataFrame:
 
 
 def item_sma_history(daily_by_item: DataFrame, window: int = 5) -> DataFrame:
-    """Per item and date: the summed counter and its moving average.
+    """Per item and date: the summed counter (``value``) and its moving average.
 
     Also keeps ``_wsum``, the integer sum over the window, null until full:
-    the average is ``_wsum / window`` and equal averages are equal sums.
+    the average is ``_wsum / window`` and equal averages are equal sums.  A
+    ``category`` column of the input is carried along.
     """
     w = Window.partitionBy("itemid").orderBy("date").rowsBetween(-(window - 1), 0)
     full = F.count(F.lit(1)).over(w) == F.lit(window)
-    wsum = F.when(full, F.sum("value").over(w))
-    return (daily_by_item.select("itemid", "date", F.col("itemsoldcntshow").alias("value"))
-            .withColumn("_wsum", wsum)
+    extra = ["category"] if "category" in daily_by_item.columns else []
+    return (daily_by_item.select("itemid", *extra, "date", F.col("itemsoldcntshow").alias("value"))
+            .withColumn("_wsum", F.when(full, F.sum("value").over(w)))
             .withColumn("sma", (F.col("_wsum") / F.lit(window)).cast("double")))
 
 
@@ -84,22 +85,22 @@ def item_distinct_trend(history: DataFrame, window: int = 5, keep: int = 5) -> D
 
     Distinct averages are found on the integer window sums (exact), each at
     the first date it appears.  ``_last_sum`` and ``_prev_sum`` hold the last
-    two sums (equal when only one exists, 0 when none).
+    two sums (equal when only one exists, 0 when none).  One chain of
+    aggregations: the group of rows without a full window stays as a marker,
+    so items without any average still get a row.
     """
-    firsts = (history.filter(F.col("_wsum").isNotNull())
-              .groupBy("itemid", "_wsum").agg(F.min("date").alias("_seen")))
-    recent = top_k_per_group(firsts, ["itemid"], [F.col("_seen").desc()], keep, "_r")
-    arrays = recent.groupBy("itemid").agg(
-        F.sort_array(F.collect_list(F.struct("_seen", "_wsum"))).alias("_arr"))
-    items = history.select("itemid").distinct()
+    keys = ["itemid", *(["category"] if "category" in history.columns else [])]
+    firsts = history.groupBy(*keys, "_wsum").agg(F.min("date").alias("_seen"))
+    recent = top_k_per_group(firsts, ["itemid"],
+                             [F.col("_wsum").isNull().asc(), F.col("_seen").desc()], keep, "_r")
+    arrays = recent.groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.when(F.col("_wsum").isNotNull(), F.struct("_seen", "_wsum")))).alias("_arr"))
     n = F.size("_arr")
-    last = F.when(n >= 1, F.element_at("_arr", -1)["_wsum"]).otherwise(F.lit(0))
+    last = F.when(n >= 1, F.element_at("_arr", -1)["_wsum"]).otherwise(F.lit(0).cast("bigint"))
     prev = F.when(n >= 2, F.element_at("_arr", -2)["_wsum"]).otherwise(last)
-    return (items.join(arrays, "itemid", "left")
-            .withColumn("_arr", F.coalesce(F.col("_arr"), F.array().cast("array<struct<_seen:date,_wsum:bigint>>")))
-            .select("itemid",
-                    F.transform("_arr", lambda x: (x["_wsum"] / F.lit(window)).cast("double")).alias("smas"),
-                    last.alias("_last_sum"), prev.alias("_prev_sum")))
+    return arrays.select(*keys,
+                         F.transform("_arr", lambda x: (x["_wsum"] / F.lit(window)).cast("double")).alias("smas"),
+                         last.alias("_last_sum"), prev.alias("_prev_sum"))
 
 
 def forecast_total_units(last_sum: Column, prev_sum: Column, horizon: int) -> Column:
@@ -112,13 +113,18 @@ def forecast_total_units(last_sum: Column, prev_sum: Column, horizon: int) -> Co
             + F.lit(horizon * (horizon + 1) // 2) * (last_sum - prev_sum))
 
 
-def item_forecast(distinct: DataFrame, item_categories: DataFrame, window: int = 5,
+def item_forecast(distinct: DataFrame, item_categories: DataFrame | None = None, window: int = 5,
                   horizon: int = 5) -> DataFrame:
-    """Per item: total of the next ``horizon`` projected counter values."""
+    """Per item: total of the next ``horizon`` projected counter values.
+
+    The category comes from ``distinct`` when it carries one, else from
+    ``item_categories`` (itemid, category).
+    """
     units = forecast_total_units(F.col("_last_sum"), F.col("_prev_sum"), horizon)
-    return (distinct.join(item_categories, "itemid", "left")
-            .select("itemid", "category", units.alias("_total_units"),
-                    (units / F.lit(window)).cast("double").alias("forecast_total")))
+    if "category" not in distinct.columns:
+        distinct = distinct.join(item_categories, "itemid", "left")
+    return distinct.select("itemid", "category", units.alias("_total_units"),
+                           (units / F.lit(window)).cast("double").alias("forecast_total"))
 
 
 def top_forecast_items(totals: DataFrame, forecasts: DataFrame, rank_by: str,

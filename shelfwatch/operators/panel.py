@@ -70,11 +70,28 @@ def daily_mean_price(panel: DataFrame) -> DataFrame:
             .groupBy("category", "date").agg(money_mean("price").alias("value")))
 
 
-def item_totals(panel: DataFrame) -> DataFrame:
-    """Per category and item over the whole panel: summed counter, summed and mean price."""
-    return (panel.filter(F.col("category").isNotNull())
+def daily_item_series(panel: DataFrame) -> DataFrame:
+    """Per item and date: summed counter, exact price sum and count of known prices.
+
+    One table from which both the item forecasts (the counter series) and
+    the item totals (sums over all dates) are derived.
+    """
+    return panel.groupBy("itemid", "category", "date").agg(
+        F.sum("itemsoldcntshow").alias("itemsoldcntshow"),
+        F.sum(money("price")).alias("_price_sum"),
+        F.count("price").alias("_price_n"))
+
+
+def item_totals(panel_or_daily: DataFrame) -> DataFrame:
+    """Per category and item over the whole panel: summed counter, summed and mean price.
+
+    Accepts the panel itself or its :func:`daily_item_series`.
+    """
+    daily = (panel_or_daily if "_price_sum" in panel_or_daily.columns
+             else daily_item_series(panel_or_daily))
+    return (daily.filter(F.col("category").isNotNull())
             .groupBy("category", "itemid")
             .agg(F.sum("itemsoldcntshow").alias("total_sold"),
-                 F.coalesce(F.sum(money("price")), F.lit(0)).alias("_total_price"),
-                 money_mean("price").alias("mean_price"))
+                 F.coalesce(F.sum("_price_sum"), F.lit(0)).alias("_total_price"),
+                 F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).cast("double").alias("mean_price"))
             .withColumn("total_price", F.col("_total_price").cast("double")))

@@ -74,22 +74,23 @@ def item_distinct_sma_trend(spark, base):
                     ((F.col("_last_sum") - F.col("_prev_sum")) / F.lit(W)).cast("double").alias("trend"))
 
 
-def _item_forecast(panel: DataFrame, catalog: DataFrame) -> DataFrame:
-    distinct = fc.item_distinct_trend(_item_history(panel), W)
-    return fc.item_forecast(distinct, first_catalog_row(catalog, ["category"]), W, H)
+def _item_forecast(daily: DataFrame) -> DataFrame:
+    """Item forecasts from the per-item daily series (category rides along per item)."""
+    history = fc.item_sma_history(daily.select("itemid", "category", "date", "itemsoldcntshow"), W)
+    return fc.item_forecast(fc.item_distinct_trend(history, W), None, W, H)
 
 
 def item_forecast(spark, base):
     """Per item: total of the next days' projected counter values."""
-    catalog = tables.product_catalog(spark, base)
-    panel = pn.build_panel(tables.product_changes(spark, base), catalog)
-    return _item_forecast(panel, catalog).select("itemid", "category", "forecast_total")
+    daily = pn.daily_item_series(_panel(spark, base))
+    return _item_forecast(daily).select("itemid", "category", "forecast_total")
 
 
 def _top_forecast(spark, base, rank_by):
-    catalog = tables.product_catalog(spark, base)
-    panel = pn.build_panel(tables.product_changes(spark, base), catalog)
-    return fc.top_forecast_items(pn.item_totals(panel), _item_forecast(panel, catalog), rank_by, K)
+    # the daily item series feeds two branches (totals and forecasts): cut it
+    # once so the panel is built a single time
+    daily = pn.daily_item_series(_panel(spark, base)).checkpoint(eager=True)
+    return fc.top_forecast_items(pn.item_totals(daily), _item_forecast(daily), rank_by, K)
 
 
 def top_forecast_items_by_price(spark, base):
@@ -149,8 +150,9 @@ def forecast_page_refresh(spark, base):
     history = _category_history(panel)
     trends = fc.sma_trend(history, ["category", "measure"])
     forecasts = fc.linear_forecast(trends, ["category", "measure"], H)
-    items = _item_forecast(panel, catalog)
-    totals = pn.item_totals(panel)
+    daily = pn.daily_item_series(panel).checkpoint(eager=True)
+    items = _item_forecast(daily)
+    totals = pn.item_totals(daily)
     null_int = F.lit(None).cast("int")
     null_item = F.lit(None).cast("bigint")
     null_date = F.lit(None).cast("date")
