@@ -56,7 +56,7 @@ def triage(responses: DataFrame) -> DataFrame:
     parsed = parsed_body()
     items = list_items(parsed)
     out = outcome(parsed, items)
-    return responses.select(
+    return spread_for_parsing(responses).select(
         "*", out.alias("outcome"),
         F.when(out == F.lit(OK), F.size(items)).cast("int").alias("n_items"))
 
@@ -68,18 +68,33 @@ def outcomes_by_day(triaged: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("items")))
 
 
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Spread response rows over all cores when the scan yields fewer tasks.
+
+    Parsing bodies is the CPU-heavy step.  A large table is read in many
+    splits and is left as it is; a table stored as one big file would parse
+    in a single task, so its rows are first dealt round-robin.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
 def item_elements(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per list item of every usable response: ``slot`` and the element ``_e``.
 
     A response stored twice yields its items twice.  ``keep`` lists the
     response columns carried along (default: identity and order columns).
+    Only usable responses' arrays are exploded, inside one projection, so
+    each body is parsed once.
     """
     keep = keep or ["response_id", "run_date", "fetched_at", "position", "category", "page"]
     parsed = parsed_body()
     items = list_items(parsed)
-    usable = responses.select(*keep, outcome(parsed, items).alias("_outcome"), items.alias("_items"))
-    return (usable.filter(F.col("_outcome") == F.lit(OK))
-            .select(*keep, F.posexplode("_items").alias("slot", "_e"))
+    usable = F.when(outcome(parsed, items) == F.lit(OK), items)
+    return (spread_for_parsing(responses)
+            .select(*keep, F.posexplode(usable).alias("slot", "_e"))
             .withColumn("slot", F.col("slot").cast("int")))
 
 
