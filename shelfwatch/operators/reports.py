@@ -107,13 +107,21 @@ def change_pct(earlier, recent):
     return F.when(e.isNotNull() & r.isNotNull() & (e != 0), (e - r) / e * F.lit(100.0))
 
 
-def category_kpis(facts: DataFrame, recent: DataFrame) -> DataFrame:
-    """The category tracker's figures, one row per category with facts."""
+def category_kpis(facts: DataFrame, recent: DataFrame, legacy_price_change: bool = False) -> DataFrame:
+    """The category tracker's figures, one row per category with facts.
+
+    ``price_change`` is the earlier period's mean daily price minus the
+    recent one.  ``legacy_price_change`` reproduces the older card, which
+    took both means from the earlier period (so it shows 0, or nothing
+    when the category has no earlier facts).
+    """
     totals = (_categorised(facts).groupBy("category")
               .agg(F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("total_revenue"),
                    F.sum("diff_sales").alias("total_units"),
                    money_mean("price").alias("avg_price")))
     periods = period_totals(facts, recent)
+    if legacy_price_change:
+        periods = periods.withColumn("recent_price", F.col("earlier_price"))
     return (totals.join(periods, "category", "left")
             .select("category", "total_revenue", "total_units", "avg_price",
                     change_pct(F.col("earlier_units"), F.col("recent_units")).alias("units_change_pct"),

@@ -45,11 +45,15 @@ def run_ingest(responses: DataFrame, store: TableStore, legacy_sold: bool = Fals
     Returns the typed listing rows (read back from the store).
     """
     store.write_partitions(rs.triage(responses).drop("body"), TRIAGE, ["run_date"])
-    typed = ls.typed_items(rs.item_elements(responses), legacy_sold=legacy_sold)
-    store.write_partitions(
-        ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at"),
-        SNAPSHOT, ["date"])
-    store.write_partitions(ls.rejects(typed), REJECTS, ["date"])
+    # parsed items feed two writes; keep them once (recomputed from the input if evicted)
+    typed = ls.typed_items(rs.item_elements(responses), legacy_sold=legacy_sold).drop("_e").persist()
+    try:
+        store.write_partitions(
+            ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at"),
+            SNAPSHOT, ["date"])
+        store.write_partitions(ls.rejects(typed), REJECTS, ["date"])
+    finally:
+        typed.unpersist()
     dates = responses.select(F.col("run_date").alias("date")).distinct()
     return store.read(SNAPSHOT).join(F.broadcast(dates), "date", "left_semi")
 

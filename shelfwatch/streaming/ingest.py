@@ -26,11 +26,15 @@ REJECTS = "rejects"
 def ingest_batch(store: TableStore, legacy_sold: bool = False):
     """foreachBatch function writing one micro-batch's listings and rejects."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        typed = ls.typed_items(rs.item_elements(batch), legacy_sold=legacy_sold)
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        store.write_partitions(ls.listings(typed).select(*ls.LISTING_COLUMNS, tag), SNAPSHOT,
-                               ["batch_id", "date"])
-        store.write_partitions(ls.rejects(typed).select("*", tag), REJECTS, ["batch_id", "date"])
+        # the parsed items feed two sinks: keep them for the second write
+        typed = ls.typed_items(rs.item_elements(batch), legacy_sold=legacy_sold).drop("_e").persist()
+        try:
+            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            store.write_partitions(ls.listings(typed).select(*ls.LISTING_COLUMNS, tag), SNAPSHOT,
+                                   ["batch_id", "date"])
+            store.write_partitions(ls.rejects(typed).select("*", tag), REJECTS, ["batch_id", "date"])
+        finally:
+            typed.unpersist()
     return run
 
 

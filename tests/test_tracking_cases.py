@@ -88,6 +88,8 @@ def test_sales_reports(spark, cat, log):
     assert watches.units_change_pct == pytest.approx(80.0)
     assert watches.revenue_change_pct == pytest.approx(81.1111111)
     assert watches.price_change == pytest.approx(10.0)
+    legacy = {r.category: r.price_change for r in rp.category_kpis(facts, recent, True).collect()}
+    assert legacy == {"books": 0.0, "watches": 0.0}
     chosen = rp.select_category(rp.category_kpis(facts, recent), "BOOKS")
     assert [r.category for r in chosen.collect()] == ["books"]
 
