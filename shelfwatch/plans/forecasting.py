@@ -178,7 +178,7 @@ def forecast_page_refresh(spark, base):
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _PANEL_CTE = """
 WITH cat AS (

@@ -64,7 +64,7 @@ def sold_count_parse(spark, base):
     return ls.sold_text_audit(rs.item_elements(tables.page_responses(spark, base)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _RESPONSES_CTE = r"""
 WITH r AS (

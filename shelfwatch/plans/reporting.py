@@ -163,7 +163,7 @@ def dashboard_refresh(spark, base):
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 
 _FACTS_CTE = """
 WITH cat AS (

@@ -110,7 +110,7 @@ def dedup_change_log(spark, base):
     return au.dedup_change_log(tables.product_changes(spark, base)).select(*CHANGE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _SEED_CTE = """
 WITH seed AS (

@@ -70,7 +70,7 @@ def track_changes_stream(spark: SparkSession, base: str) -> DataFrame:
     return store.read(CHANGES).select(*CHANGE_COLUMNS)
 
 
-# Reference SQL: change capture with rows applied in (load day, date, seq) order.
+# The same result in SQL: change capture with rows applied in (load day, date, seq) order.
 TRACK_CHANGES_STREAM_SQL = """
 WITH seed AS (
   SELECT itemid, price AS seed_price, itemsoldcntshow AS seed_sold FROM (

@@ -40,7 +40,7 @@ def snapshot(spark, rows):
     return spark.createDataFrame(out, schemas.LISTING_SNAPSHOT)
 
 
-# The catalog and change log worked by hand in the project's fixture notes.
+# A catalog and change log whose reports were worked out by hand.
 CATALOG_ROWS = [
     (1, "books", "Atlas", 100.0, 10),
     (2, "books", "Novel", 50.0, 5),

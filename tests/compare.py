@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same parquet tables."""
+"""Compare a Spark result with an SQL statement run by DuckDB over the same parquet tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def assert_same_rows(spark_df, sql: str, base: str, columns=None):
     cols = columns or list(got.columns)
     want = duckdb_result(sql, base)
     missing = [c for c in cols if c not in want.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     g = sorted(rows_of(got, cols), key=_key)
     w = sorted(rows_of(want, cols), key=_key)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"

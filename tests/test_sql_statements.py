@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL (run by DuckDB)."""
+"""Every job with an SQL statement of its result returns the same rows as that SQL (run by DuckDB)."""
 
 import os
 
@@ -24,14 +24,14 @@ def _cases():
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 @pytest.mark.parametrize("mod,name", _cases())
-def test_job_matches_reference_sql(spark, data_root, dataset, mod, name):
+def test_job_matches_sql(spark, data_root, dataset, mod, name):
     base = os.path.join(data_root, dataset)
     df = getattr(mod, name)(spark, base)
     assert_same_rows(df, getattr(mod, name.upper() + "_SQL"), base)
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
-def test_change_stream_matches_reference_sql(spark, data_root, dataset):
+def test_change_stream_matches_sql(spark, data_root, dataset):
     base = os.path.join(data_root, dataset)
     assert_same_rows(change_stream.track_changes_stream(spark, base),
                      change_stream.TRACK_CHANGES_STREAM_SQL, base)
