@@ -8,7 +8,7 @@ all kept (no deduplication), and nulls inside them are filled the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.cleaning import money, money_mean, money_sum
@@ -32,12 +32,12 @@ def build_panel(changes: DataFrame, catalog: DataFrame,
 
     Plan: a per-(item, day, seq range) summary of last/first known values
     (aggregated map-side); the calendar per item (a generator, not a join)
-    left-joined to it; a per-item window over that day-level table (one row
-    per day or seq range, so bounded per item, however hot) carries values
-    across days; finally the day-level table is left-joined to the log rows
-    -- days without rows stay as one filler row each -- and values are
-    filled inside each (item, day, seq range) group.  The log is shuffled
-    once, and the day-level table is computed once.
+    unioned with that summary; one per-item window over the union (one row
+    per day or seq range, so bounded per item however hot the item is)
+    carries values across days and drops calendar rows of observed days;
+    finally the log rows are filled inside their (item, day, seq range)
+    groups, and days without rows stay as one filler row each.  The log is
+    shuffled once, the item-day table twice.
     """
     lo, hi = date_bounds(changes)
     log = changes.select(*[c for c in PANEL_COLUMNS if c != "category"]).withColumn(
@@ -49,8 +49,14 @@ def build_panel(changes: DataFrame, catalog: DataFrame,
              .join(first_catalog_row(catalog, ["category"]), "itemid", "left"))
     calendar = items.select("itemid", "category", F.explode(
         F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("date"))
-    dense = calendar.join(summary, ["itemid", "date"], "left")
-    carried = carry_across_groups(dense, "itemid", group_order, PANEL_VALUES)
+    days = calendar.unionByName(summary.withColumn("category", F.lit(None).cast("string")),
+                                allowMissingColumns=True)
+    by_item = Window.partitionBy("itemid").orderBy(F.col("date"), F.col("_b").asc_nulls_first())
+    whole = by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = (days.withColumn("category", F.first("category", ignorenulls=True).over(whole))
+            .withColumn("_observed_day", F.col("_b").isNull() & (F.lead("date").over(by_item) == F.col("date"))))
+    carried = (carry_across_groups(days, "itemid", group_order, PANEL_VALUES)
+               .filter(~F.coalesce(F.col("_observed_day"), F.lit(False))))
     filled = fill_within_groups(log, carried, "itemid", group_order, ["seq"], PANEL_VALUES,
                                 extra=["category"], keep_empty_groups=True)
     return filled.select(*PANEL_COLUMNS)
