@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.session import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -32,9 +34,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     folder first, so the counts and the numbered rows come from the same
     sort even if tasks are retried.  ``order`` must be a total order.
     """
-    ordered = (df.orderBy(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     offsets = (ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(

@@ -15,6 +15,7 @@ from shelfwatch.operators import panel as pn
 from shelfwatch.operators.facts import first_catalog_row
 from shelfwatch.operators.ranking import top_k_per_group
 from shelfwatch.plans import settings
+from shelfwatch.session import checkpointed
 from shelfwatch.sources import tables
 
 W = settings.SMA_WINDOW
@@ -89,7 +90,7 @@ def item_forecast(spark, base):
 def _top_forecast(spark, base, rank_by):
     # the daily item series feeds two branches (totals and forecasts): cut it
     # once so the panel is built a single time
-    daily = pn.daily_item_series(_panel(spark, base)).checkpoint(eager=True)
+    daily = checkpointed(pn.daily_item_series(_panel(spark, base)))
     return fc.top_forecast_items(pn.item_totals(daily), _item_forecast(daily), rank_by, K)
 
 
@@ -146,11 +147,11 @@ def forecast_page_refresh(spark, base):
     single time and the lineage of the many branches stays short.
     """
     catalog = tables.product_catalog(spark, base)
-    panel = pn.build_panel(tables.product_changes(spark, base), catalog).checkpoint(eager=True)
+    panel = checkpointed(pn.build_panel(tables.product_changes(spark, base), catalog))
     history = _category_history(panel)
     trends = fc.sma_trend(history, ["category", "measure"])
     forecasts = fc.linear_forecast(trends, ["category", "measure"], H)
-    daily = pn.daily_item_series(panel).checkpoint(eager=True)
+    daily = checkpointed(pn.daily_item_series(panel))
     items = _item_forecast(daily)
     totals = pn.item_totals(daily)
     null_int = F.lit(None).cast("int")

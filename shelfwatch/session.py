@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast only after measuring a side).
@@ -30,6 +31,33 @@ def build_session(master: str = "local[*]", app: str = "shelfwatch",
     return builder.getOrCreate()
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder lineage cuts go to: ``spark.checkpoint.dir``.
+
+    When the session names none, a local-mode session gets a fresh temporary
+    folder (everything runs on one machine); on a cluster this is an error,
+    because a machine-local folder is not visible to the executors.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder and read back (lineage cut)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
@@ -38,9 +66,5 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     executor can reach).  A new sub-folder is taken per call so runs never
     collide and nothing has to be deleted.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    base = checkpoint_root(spark)
     return os.path.join(base.removeprefix("file:"), f"{purpose}-{uuid.uuid4().hex[:12]}")
