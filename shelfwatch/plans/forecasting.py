@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import forecast as fc
 from shelfwatch.operators import panel as pn
-from shelfwatch.operators.facts import first_catalog_row
 from shelfwatch.operators.ranking import top_k_per_group
 from shelfwatch.plans import settings
 from shelfwatch.session import checkpointed

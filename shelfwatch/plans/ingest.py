@@ -7,7 +7,6 @@ constants state the same results in plain SQL over tables of the same names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import DEFAULT_URL_TEMPLATE
 from shelfwatch.operators import listings as ls

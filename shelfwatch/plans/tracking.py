@@ -9,7 +9,6 @@ results in plain SQL over tables of the same names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.operators import audits as au
 from shelfwatch.operators import changes as ch

@@ -91,3 +91,15 @@ def test_panel_matches_pandas_fill(spark, seed):
         norm = sorted(((r[0], r[1], *[None if v is None else float(v) for v in r[2:6]], r[6]) for r in got),
                       key=repr)
         assert norm == want
+
+
+def test_generic_fill_gaps_matches_pandas(spark):
+    from shelfwatch.operators.sequence import fill_gaps, seq_bucket
+    rnd = random.Random(7)
+    rows = [(k, i, rnd.choice([None, None, rnd.randint(0, 9)])) for k in (1, 2, 3) for i in range(30)]
+    df = spark.createDataFrame(rows, "k bigint, i bigint, v bigint").withColumn("g", seq_bucket("i", 4))
+    got = sorted(tuple(r) for r in fill_gaps(df, "k", ["g"], ["i"], ["v"]).select("k", "i", "v").collect())
+    pdf = pd.DataFrame(rows, columns=["k", "i", "v"]).sort_values(["k", "i"])
+    pdf["v"] = pdf.groupby("k")["v"].transform(lambda s: s.ffill().bfill())
+    want = sorted((int(k), int(i), None if pd.isna(v) else int(v)) for k, i, v in pdf.itertuples(index=False))
+    assert got == want
