@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import facts as fx
 from shelfwatch.operators import reports as rp
 from shelfwatch.plans import settings
+from shelfwatch.session import checkpointed
 from shelfwatch.sources import tables
 
 
@@ -129,10 +130,11 @@ def negative_sales_audit(spark, base):
 def dashboard_refresh(spark, base):
     """All dashboard series in one plan, as (series, date, category, itemid, value, rank).
 
-    The facts are built once per plan: the branches share the same shuffle,
-    which Spark reuses across the union.
+    The facts feed seven reports that each need other columns, so Spark
+    would build them seven times; they are built once and checkpointed,
+    and every series reads that copy.
     """
-    facts = _facts(spark, base)
+    facts = checkpointed(_facts(spark, base))
     null_date = F.lit(None).cast("date")
     null_cat = F.lit(None).cast("string")
     null_item = F.lit(None).cast("bigint")
