@@ -69,35 +69,51 @@ def latest_dates(changes: DataFrame, as_of: dt.date, n: int = 2) -> DataFrame:
     return dates.withColumn("rank", F.row_number().over(Window.orderBy(F.col("date").desc())))
 
 
+def _daily_with_periods(facts: DataFrame, recent: DataFrame) -> DataFrame:
+    """Per (date, category): units, revenue, price sum and count, and whether the date is recent.
+
+    ``recent`` holds the recent dates (at most n rows, so it is broadcast).
+    Everything per category is then one more aggregate over this table.
+    """
+    daily = (_categorised(facts).groupBy("date", "category")
+             .agg(F.sum("diff_sales").alias("_units"),
+                  F.sum(money("revenue")).alias("_revenue"),
+                  F.sum(money("price")).alias("_price_sum"),
+                  F.count("price").alias("_price_n")))
+    return (daily.join(F.broadcast(recent.select("date").withColumn("_recent", F.lit(True))),
+                       "date", "left")
+            .withColumn("_recent", F.coalesce(F.col("_recent"), F.lit(False)))
+            .withColumn("_price", F.try_divide(F.col("_price_sum"), F.col("_price_n")).cast("double")))
+
+
+def _period_aggregates():
+    """Per-period sums; a period without facts gives nulls.
+
+    Revenue of a period with facts but no known revenue is 0; the price of
+    a period is the mean over its (date, category) groups of the group's
+    mean price.
+    """
+    def part(flag: bool, col):
+        return F.when(F.col("_recent") == F.lit(flag), col)
+
+    revenue = F.coalesce(F.col("_revenue"), F.lit(0))
+    return [
+        F.sum(part(False, F.col("_units"))).alias("earlier_units"),
+        F.sum(part(True, F.col("_units"))).alias("recent_units"),
+        F.sum(part(False, revenue)).cast("double").alias("earlier_revenue"),
+        F.sum(part(True, revenue)).cast("double").alias("recent_revenue"),
+        F.avg(part(False, F.col("_price"))).alias("earlier_price"),
+        F.avg(part(True, F.col("_price"))).alias("recent_price"),
+    ]
+
+
 def period_totals(facts: DataFrame, recent: DataFrame) -> DataFrame:
     """Per category: units, revenue and mean daily price, recent period vs earlier days.
 
-    ``recent`` holds the recent dates (at most n rows, so it is broadcast).  A
-    fact is recent when its date is one of them and earlier otherwise, later
-    dates included.  The price of a period is the mean over its (date,
-    category) groups of each group's mean price.  A period without facts
-    gives nulls.
+    A fact is recent when its date is one of the ``recent`` dates and
+    earlier otherwise, later dates included.
     """
-    marked = (_categorised(facts)
-              .join(F.broadcast(recent.select("date").withColumn("_recent", F.lit(True))),
-                    "date", "left")
-              .withColumn("_recent", F.coalesce(F.col("_recent"), F.lit(False))))
-    daily = (marked.groupBy("date", "category", "_recent")
-             .agg(F.sum("diff_sales").alias("_units"),
-                  F.coalesce(F.sum(money("revenue")), F.lit(0)).alias("_revenue"),
-                  money_mean("price").alias("_price")))
-
-    def part(flag: bool, col: str):
-        return F.when(F.col("_recent") == F.lit(flag), F.col(col))
-
-    return daily.groupBy("category").agg(
-        F.sum(part(False, "_units")).alias("earlier_units"),
-        F.sum(part(True, "_units")).alias("recent_units"),
-        F.sum(part(False, "_revenue")).cast("double").alias("earlier_revenue"),
-        F.sum(part(True, "_revenue")).cast("double").alias("recent_revenue"),
-        F.avg(part(False, "_price")).alias("earlier_price"),
-        F.avg(part(True, "_price")).alias("recent_price"),
-    )
+    return _daily_with_periods(facts, recent).groupBy("category").agg(*_period_aggregates())
 
 
 def change_pct(earlier, recent):
@@ -110,23 +126,23 @@ def change_pct(earlier, recent):
 def category_kpis(facts: DataFrame, recent: DataFrame, legacy_price_change: bool = False) -> DataFrame:
     """The category tracker's figures, one row per category with facts.
 
-    ``price_change`` is the earlier period's mean daily price minus the
-    recent one.  ``legacy_price_change`` reproduces the older card, which
-    took both means from the earlier period (so it shows 0, or nothing
-    when the category has no earlier facts).
+    Totals and period figures come from one aggregate over the per-day
+    table, so the facts are read once.  ``price_change`` is the earlier
+    period's mean daily price minus the recent one; ``legacy_price_change``
+    reproduces the older card, which took both means from the earlier
+    period (so it shows 0, or nothing when there are no earlier facts).
     """
-    totals = (_categorised(facts).groupBy("category")
-              .agg(F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-                   F.sum("diff_sales").alias("total_units"),
-                   money_mean("price").alias("avg_price")))
-    periods = period_totals(facts, recent)
-    if legacy_price_change:
-        periods = periods.withColumn("recent_price", F.col("earlier_price"))
-    return (totals.join(periods, "category", "left")
-            .select("category", "total_revenue", "total_units", "avg_price",
-                    change_pct(F.col("earlier_units"), F.col("recent_units")).alias("units_change_pct"),
-                    change_pct(F.col("earlier_revenue"), F.col("recent_revenue")).alias("revenue_change_pct"),
-                    (F.col("earlier_price") - F.col("recent_price")).alias("price_change")))
+    per_category = _daily_with_periods(facts, recent).groupBy("category").agg(
+        F.coalesce(F.sum("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.sum("_units").alias("total_units"),
+        F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).cast("double").alias("avg_price"),
+        *_period_aggregates())
+    recent_price = F.col("earlier_price") if legacy_price_change else F.col("recent_price")
+    return per_category.select(
+        "category", "total_revenue", "total_units", "avg_price",
+        change_pct(F.col("earlier_units"), F.col("recent_units")).alias("units_change_pct"),
+        change_pct(F.col("earlier_revenue"), F.col("recent_revenue")).alias("revenue_change_pct"),
+        (F.col("earlier_price") - recent_price).alias("price_change"))
 
 
 def select_category(df: DataFrame, choice: str, ignore_case: bool = True) -> DataFrame:
