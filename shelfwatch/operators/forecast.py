@@ -56,13 +56,19 @@ def linear_forecast(trends: DataFrame, keys: list[str], horizon: int = 5) -> Dat
                     (F.col("last_sma") + F.col("step") * F.col("trend")).alias("forecast")))
 
 
-def category_series(daily_by_category: DataFrame) -> DataFrame:
-    """Daily category totals as (category, measure, date, value) for both measures."""
-    sold = daily_by_category.select("category", F.lit("itemsoldcntshow").alias("measure"), "date",
-                                    F.col("itemsoldcntshow").cast("double").alias("value"))
-    price = daily_by_category.select("category", F.lit("price").alias("measure"), "date",
-                                     F.col("price").cast("double").alias("value"))
-    return sold.unionByName(price)
+def category_series(daily_by_category: DataFrame,
+                    measures: tuple[str, ...] = ("itemsoldcntshow", "price")) -> DataFrame:
+    """Daily category totals as (category, measure, date, value), one series per measure.
+
+    All measures come out of one pass (an explode), not a union of several
+    reads of the same totals; asking for one measure lets the other be
+    pruned all the way down to the scan.
+    """
+    measures = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+    return (daily_by_category.select("category", "date", measures.alias("_m"))
+            .select("category", F.col("_m.measure").alias("measure"), "date",
+                    F.col("_m.value").alias("value")))
 
 
 def item_sma_history(daily_by_item: DataFrame, window: int = 5) -> DataFrame:

@@ -103,8 +103,8 @@ def top_forecast_items_by_sold(spark, base):
     return _top_forecast(spark, base, "total_sold")
 
 
-def _category_history(panel: DataFrame) -> DataFrame:
-    series = fc.category_series(pn.daily_totals(panel, "category"))
+def _category_history(panel: DataFrame, measures=("itemsoldcntshow", "price")) -> DataFrame:
+    series = fc.category_series(pn.daily_totals(panel, "category"), measures)
     return fc.moving_average(series, ["category", "measure"], W)
 
 
@@ -119,8 +119,8 @@ def category_sma_trend(spark, base):
 
 
 def _category_forecast(spark, base, measure):
-    trends = fc.sma_trend(_category_history(_panel(spark, base)), ["category", "measure"])
-    return fc.linear_forecast(trends.filter(F.col("measure") == measure), ["category"], H)
+    trends = fc.sma_trend(_category_history(_panel(spark, base), (measure,)), ["category", "measure"])
+    return fc.linear_forecast(trends, ["category"], H)
 
 
 def category_sold_forecast(spark, base):
