@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
-def seq_bucket(seq: Column | str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
-    """The range of sequence numbers a row falls into."""
-    c = F.col(seq) if isinstance(seq, str) else seq
-    return F.floor(c / F.lit(width)).cast("bigint")
+def seq_bucket(seq: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
+    """The range of sequence numbers a row falls into (exact integer division)."""
+    return F.expr(f"`{seq}` div {int(width)}")
 
 
 def chain_previous(rows: DataFrame, key: str, group_order: Sequence[str],
