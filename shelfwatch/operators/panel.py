@@ -26,40 +26,66 @@ def date_bounds(changes: DataFrame):
     return row["lo"], row["hi"]
 
 
-def build_panel(changes: DataFrame, catalog: DataFrame,
-                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Log rows plus one filled row (null seq) per missing (item, day).
+def panel_parts(changes: DataFrame, catalog: DataFrame,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """The panel as (log rows filled, filler rows for days without a log row).
 
     Plan: a per-(item, day, seq range) summary of last/first known values
-    (aggregated map-side); the calendar per item (a generator, not a join)
-    unioned with that summary; one per-item window over the union (one row
-    per day or seq range, so bounded per item however hot the item is)
-    carries values across days and drops calendar rows of observed days;
-    finally the log rows are filled inside their (item, day, seq range)
-    groups, and days without rows stay as one filler row each.  The log is
-    shuffled once, the item-day table twice.
+    (aggregated map-side) gets the item's category and, in one per-item
+    window over the summary (one row per observed group, so bounded per
+    item however hot the item is), the values carried from earlier groups,
+    the item's first known values, and the neighbouring observed dates.
+    Log rows are filled inside their groups (the log is shuffled once).
+    Filler rows are generated last, in a narrow step: each group that ends
+    its day emits the days up to the next observed day (and the item's
+    first group the days before it), so the item-by-day table is never
+    shuffled, sorted or joined.
     """
     lo, hi = date_bounds(changes)
     log = changes.select(*[c for c in PANEL_COLUMNS if c != "category"]).withColumn(
         "_b", seq_bucket("seq", bucket_width))
     group_order = ["date", "_b"]
-    summary = group_fill_summary(log, "itemid", group_order, ["seq"], PANEL_VALUES)
-
-    items = (summary.select("itemid").distinct()
-             .join(first_catalog_row(catalog, ["category"]), "itemid", "left"))
-    calendar = items.select("itemid", "category", F.explode(
-        F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("date"))
-    days = calendar.unionByName(summary.withColumn("category", F.lit(None).cast("string")),
-                                allowMissingColumns=True)
-    by_item = Window.partitionBy("itemid").orderBy(F.col("date"), F.col("_b").asc_nulls_first())
-    whole = by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = (days.withColumn("category", F.first("category", ignorenulls=True).over(whole))
-            .withColumn("_observed_day", F.col("_b").isNull() & (F.lead("date").over(by_item) == F.col("date"))))
-    carried = (carry_across_groups(days, "itemid", group_order, PANEL_VALUES)
-               .filter(~F.coalesce(F.col("_observed_day"), F.lit(False))))
-    filled = fill_within_groups(log, carried, "itemid", group_order, ["seq"], PANEL_VALUES,
-                                extra=["category"], keep_empty_groups=True)
-    return filled.select(*PANEL_COLUMNS)
+    summary = (group_fill_summary(log, "itemid", group_order, ["seq"], PANEL_VALUES)
+               .join(first_catalog_row(catalog, ["category"]), "itemid", "left"))
+    carried = carry_across_groups(summary, "itemid", group_order, PANEL_VALUES)
+    ordered = Window.partitionBy("itemid").orderBy(*group_order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for c in PANEL_VALUES:
+        carried = carried.withColumn(f"_upto_{c}", F.last(f"_last_{c}", ignorenulls=True).over(upto))
+    carried = (carried.withColumn("_next", F.lead("date").over(ordered))
+               .withColumn("_prev", F.lag("date").over(ordered)))
+
+    real = fill_within_groups(log, carried, "itemid", group_order, ["seq"], PANEL_VALUES,
+                              extra=["category"]).select(*PANEL_COLUMNS)
+
+    first_day = F.lit(lo).cast("date")
+    end_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(hi).cast("date"))
+    no_days = F.array().cast("array<date>")
+    leading = F.when(F.col("_prev").isNull() & (F.col("date") > first_day),
+                     F.sequence(first_day, F.date_sub("date", 1))).otherwise(no_days)
+    ends_day = F.col("_next").isNull() | (F.col("_next") > F.col("date"))
+    trailing = F.when(ends_day & (F.date_add("date", 1) <= end_day),
+                      F.sequence(F.date_add("date", 1), end_day)).otherwise(no_days)
+    # days before the item's first observation take its first known values;
+    # days after a group take the last known value up to that group
+    before_first = F.col("_day") < F.col("date")
+    filler = (carried.select("itemid", "category", "date",
+                             *[F.col(f"_head_{c}") for c in PANEL_VALUES],
+                             *[F.col(f"_upto_{c}") for c in PANEL_VALUES],
+                             F.explode(F.concat(leading, trailing)).alias("_day"))
+              .select("itemid", F.col("_day").alias("date"), "category",
+                      *[F.when(before_first, F.col(f"_head_{c}"))
+                        .otherwise(F.coalesce(F.col(f"_upto_{c}"), F.col(f"_head_{c}"))).alias(c)
+                        for c in PANEL_VALUES],
+                      F.lit(None).cast("bigint").alias("seq")))
+    return real, filler
+
+
+def build_panel(changes: DataFrame, catalog: DataFrame,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Log rows plus one filled row (null seq) per missing (item, day); see :func:`panel_parts`."""
+    real, filler = panel_parts(changes, catalog, bucket_width)
+    return real.unionByName(filler)
 
 
 def daily_totals(panel: DataFrame, key: str) -> DataFrame:
@@ -88,6 +114,16 @@ def daily_item_series(panel: DataFrame) -> DataFrame:
         F.count("price").alias("_price_n"))
 
 
+def category_daily_from_items(daily: DataFrame) -> DataFrame:
+    """Per category and date from the per-item daily series: summed counter, summed
+    price (0 if none) and mean of known prices (null if none)."""
+    return (daily.filter(F.col("category").isNotNull())
+            .groupBy("category", "date")
+            .agg(F.sum("itemsoldcntshow").alias("itemsoldcntshow"),
+                 F.coalesce(F.sum("_price_sum").cast("double"), F.lit(0.0)).alias("price"),
+                 F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).cast("double").alias("mean_price")))
+
+
 def item_totals(panel_or_daily: DataFrame) -> DataFrame:
     """Per category and item over the whole panel: summed counter, summed and mean price.
 

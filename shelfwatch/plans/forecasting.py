@@ -142,15 +142,18 @@ def category_avg_price_forecast(spark, base):
 def forecast_page_refresh(spark, base):
     """Everything the forecast page shows, as (series, category, itemid, date, step, value, rank).
 
-    The panel is checkpointed once (it feeds every branch), so it is built a
-    single time and the lineage of the many branches stays short.
+    The panel is reduced once to the per-item daily series, which is
+    checkpointed: category series (sums of item sums; mean price as summed
+    prices over known prices) and item forecasts and rankings all read it.
     """
-    catalog = tables.product_catalog(spark, base)
-    panel = checkpointed(pn.build_panel(tables.product_changes(spark, base), catalog))
-    history = _category_history(panel)
-    trends = fc.sma_trend(history, ["category", "measure"])
-    forecasts = fc.linear_forecast(trends, ["category", "measure"], H)
-    daily = checkpointed(pn.daily_item_series(panel))
+    daily = checkpointed(pn.daily_item_series(_panel(spark, base)))
+    by_category = pn.category_daily_from_items(daily)
+    history = fc.moving_average(fc.category_series(by_category), ["category", "measure"], W)
+    forecasts = fc.linear_forecast(fc.sma_trend(history, ["category", "measure"]), ["category", "measure"], H)
+    mean_history = fc.moving_average(by_category.select(
+        "category", "date", F.col("mean_price").alias("value")).filter(F.col("value").isNotNull()),
+        ["category"], W, exact=False)
+    mean_forecast = fc.linear_forecast(fc.sma_trend(mean_history, ["category"]), ["category"], H)
     items = _item_forecast(daily)
     totals = pn.item_totals(daily)
     null_int = F.lit(None).cast("int")
@@ -166,6 +169,9 @@ def forecast_page_refresh(spark, base):
         forecasts.select(F.concat(F.lit("forecast_"), F.col("measure")).alias("series"), "category",
                          null_item.alias("itemid"), "date", "step",
                          F.col("forecast").alias("value"), null_int.alias("rank")),
+        mean_forecast.select(F.lit("forecast_mean_price").alias("series"), "category",
+                             null_item.alias("itemid"), "date", "step",
+                             F.col("forecast").alias("value"), null_int.alias("rank")),
     ]
     for rank_by in ("total_price", "total_sold"):
         top = fc.top_forecast_items(totals, items, rank_by, K)

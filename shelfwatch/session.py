@@ -53,9 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder and read back (lineage cut)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once as a parquet table under the checkpoint folder and read back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` does, but the copy is
+    columnar: cheaper to write than serialized rows, and later reads prune
+    columns and push filters into it.  Every call takes a new folder.
+    """
+    path = work_dir(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

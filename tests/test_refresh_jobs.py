@@ -30,5 +30,10 @@ def test_forecast_page_refresh_series(spark, data_root):
     assert sold.keys() == want.keys()
     for k in want:
         assert (sold[k] is None and want[k] is None) or abs(sold[k] - want[k]) < 1e-6
+    mean = _pairs(out.filter("series = 'forecast_mean_price'"), ["category", "step"], "value")
+    want_mean = _pairs(forecasting.category_avg_price_forecast(spark, base), ["category", "step"], "forecast")
+    assert mean.keys() == want_mean.keys()
+    for k in want_mean:
+        assert (mean[k] is None and want_mean[k] is None) or abs(mean[k] - want_mean[k]) < 1e-6
     top = _pairs(out.filter("series = 'top_items_by_total_price'"), ["category", "rank"], "itemid")
     assert top == _pairs(forecasting.top_forecast_items_by_price(spark, base), ["category", "rank"], "itemid")
