@@ -80,13 +80,15 @@ def item_sma_history(daily_by_item: DataFrame, window: int = 5) -> DataFrame:
     """
     w = Window.partitionBy("itemid").orderBy("date").rowsBetween(-(window - 1), 0)
     full = F.count(F.lit(1)).over(w) == F.lit(window)
-    extra = ["category"] if "category" in daily_by_item.columns else []
+    extra = [c for c in daily_by_item.columns if c not in ("itemid", "date", "itemsoldcntshow")
+             and not c.startswith("_price")]
     return (daily_by_item.select("itemid", *extra, "date", F.col("itemsoldcntshow").alias("value"))
             .withColumn("_wsum", F.when(full, F.sum("value").over(w)))
             .withColumn("sma", (F.col("_wsum") / F.lit(window)).cast("double")))
 
 
-def item_distinct_trend(history: DataFrame, window: int = 5, keep: int = 5) -> DataFrame:
+def item_distinct_trend(history: DataFrame, window: int = 5, keep: int = 5,
+                        extra_keys: list[str] | None = None) -> DataFrame:
     """Per item: the last ``keep`` distinct averages in first-seen order and their trend.
 
     Distinct averages are found on the integer window sums (exact), each at
@@ -95,7 +97,7 @@ def item_distinct_trend(history: DataFrame, window: int = 5, keep: int = 5) -> D
     aggregations: the group of rows without a full window stays as a marker,
     so items without any average still get a row.
     """
-    keys = ["itemid", *(["category"] if "category" in history.columns else [])]
+    keys = ["itemid", *(["category"] if "category" in history.columns else []), *(extra_keys or [])]
     firsts = history.groupBy(*keys, "_wsum").agg(F.min("date").alias("_seen"))
     recent = top_k_per_group(firsts, ["itemid"],
                              [F.col("_wsum").isNull().asc(), F.col("_seen").desc()], keep, "_r")
@@ -133,12 +135,41 @@ def item_forecast(distinct: DataFrame, item_categories: DataFrame | None = None,
                            (units / F.lit(window)).cast("double").alias("forecast_total"))
 
 
-def top_forecast_items(totals: DataFrame, forecasts: DataFrame, rank_by: str,
+def item_outlook(daily: DataFrame, window: int = 5, horizon: int = 5) -> DataFrame:
+    """Per categorised item: panel totals and the forecast total, in one per-item chain.
+
+    ``daily`` is the per-item daily series (itemid, category, date,
+    itemsoldcntshow, _price_sum, _price_n).  The totals are window sums over
+    the item's whole series, computed in the same per-item partitioning as
+    the moving average, so no second pass and no join are needed.
+    """
+    whole = Window.partitionBy("itemid")
+    history = (item_sma_history(daily.filter(F.col("category").isNotNull())
+                                .withColumn("_ps", F.col("_price_sum")).withColumn("_pn", F.col("_price_n")),
+                                window)
+               .withColumn("total_sold", F.sum("value").over(whole))
+               .withColumn("_total_price", F.coalesce(F.sum("_ps").over(whole), F.lit(0)))
+               .withColumn("_price_count", F.sum("_pn").over(whole)))
+    distinct = item_distinct_trend(history, window, extra_keys=["total_sold", "_total_price", "_price_count"])
+    units = forecast_total_units(F.col("_last_sum"), F.col("_prev_sum"), horizon)
+    return distinct.select(
+        "itemid", "category", "total_sold",
+        F.col("_total_price").cast("double").alias("total_price"), "_total_price",
+        F.try_divide(F.col("_total_price"), F.col("_price_count")).cast("double").alias("mean_price"),
+        units.alias("_total_units"), (units / F.lit(window)).cast("double").alias("forecast_total"))
+
+
+def top_forecast_items(totals: DataFrame, forecasts: DataFrame | None, rank_by: str,
                        k: int = 5) -> DataFrame:
-    """Per category, the first ``k`` items by ``rank_by`` whose forecast total is not 0."""
+    """Per category, the first ``k`` items by ``rank_by`` whose forecast total is not 0.
+
+    ``totals`` holds total_sold/_total_price/mean_price per item; with
+    ``forecasts`` None it also holds the forecast (see :func:`item_outlook`).
+    """
     order_col = "_total_price" if rank_by == "total_price" else rank_by
-    joined = (totals.join(forecasts.select("itemid", "_total_units", "forecast_total"), "itemid")
-              .filter(F.col("_total_units") != 0))
+    joined = totals if forecasts is None else totals.join(
+        forecasts.select("itemid", "_total_units", "forecast_total"), "itemid")
+    joined = joined.filter(F.col("_total_units") != 0)
     ranked = top_k_per_group(joined, ["category"],
                              [F.col(order_col).desc_nulls_last(), F.col("itemid").asc()], k)
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "itemid",

@@ -87,10 +87,8 @@ def item_forecast(spark, base):
 
 
 def _top_forecast(spark, base, rank_by):
-    # the daily item series feeds two branches (totals and forecasts): cut it
-    # once so the panel is built a single time
-    daily = checkpointed(pn.daily_item_series(_panel(spark, base)))
-    return fc.top_forecast_items(pn.item_totals(daily), _item_forecast(daily), rank_by, K)
+    outlook = fc.item_outlook(pn.daily_item_series(_panel(spark, base)), W, H)
+    return fc.top_forecast_items(outlook, None, rank_by, K)
 
 
 def top_forecast_items_by_price(spark, base):
@@ -154,8 +152,7 @@ def forecast_page_refresh(spark, base):
         "category", "date", F.col("mean_price").alias("value")).filter(F.col("value").isNotNull()),
         ["category"], W, exact=False)
     mean_forecast = fc.linear_forecast(fc.sma_trend(mean_history, ["category"]), ["category"], H)
-    items = _item_forecast(daily)
-    totals = pn.item_totals(daily)
+    outlook = fc.item_outlook(daily, W, H)
     null_int = F.lit(None).cast("int")
     null_item = F.lit(None).cast("bigint")
     null_date = F.lit(None).cast("date")
@@ -174,7 +171,7 @@ def forecast_page_refresh(spark, base):
                              F.col("forecast").alias("value"), null_int.alias("rank")),
     ]
     for rank_by in ("total_price", "total_sold"):
-        top = fc.top_forecast_items(totals, items, rank_by, K)
+        top = fc.top_forecast_items(outlook, None, rank_by, K)
         parts.append(top.select(F.lit(f"top_items_by_{rank_by}").alias("series"), "category", "itemid",
                                 null_date.alias("date"), null_int.alias("step"),
                                 F.col("forecasted_value").alias("value"), "rank"))

@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Item-day series are narrow rows that compress to little shuffle data
+    # but carry heavy per-row window work; do not let adaptive coalescing
+    # merge them into a handful of tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
