@@ -35,3 +35,10 @@ def test_change_stream_matches_sql(spark, data_root, dataset):
     base = os.path.join(data_root, dataset)
     assert_same_rows(change_stream.track_changes_stream(spark, base),
                      change_stream.TRACK_CHANGES_STREAM_SQL, base)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_ingest_stream_matches_batch_sql(spark, data_root, dataset):
+    from shelfwatch.streaming.ingest import ingest_pages_stream
+    base = os.path.join(data_root, dataset)
+    assert_same_rows(ingest_pages_stream(spark, base), ingest.INGEST_LISTING_PAGES_SQL, base)
