@@ -114,6 +114,20 @@ def daily_item_series(panel: DataFrame) -> DataFrame:
         F.count("price").alias("_price_n"))
 
 
+def daily_item_series_from_parts(real: DataFrame, filler: DataFrame) -> DataFrame:
+    """:func:`daily_item_series` from the two panel parts.
+
+    Filler rows are already one per item and day, so only the log rows are
+    aggregated; filler rows pass through without a shuffle.
+    """
+    observed = daily_item_series(real)
+    gaps = filler.select("itemid", "category", "date", "itemsoldcntshow",
+                         money("price").alias("_price_sum"),
+                         F.when(F.col("price").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+                         .cast("bigint").alias("_price_n"))
+    return observed.unionByName(gaps)
+
+
 def category_daily_from_items(daily: DataFrame) -> DataFrame:
     """Per category and date from the per-item daily series: summed counter, summed
     price (0 if none) and mean of known prices (null if none)."""

@@ -26,6 +26,12 @@ def _panel(spark: SparkSession, base: str) -> DataFrame:
     return pn.build_panel(tables.product_changes(spark, base), tables.product_catalog(spark, base))
 
 
+def _daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per-item daily series of the panel, without shuffling its filler rows."""
+    real, filler = pn.panel_parts(tables.product_changes(spark, base), tables.product_catalog(spark, base))
+    return pn.daily_item_series_from_parts(real, filler)
+
+
 def filled_item_panel(spark, base):
     """Every logged item on every day of the log's range, gaps filled."""
     return _panel(spark, base)
@@ -39,36 +45,37 @@ def panel_daily_totals_by_category(spark, base):
 
 def panel_daily_totals_by_item(spark, base):
     """Daily summed counter and price per item over the panel."""
-    return pn.daily_totals(_panel(spark, base), "itemid").select(
-        "itemid", "date", "itemsoldcntshow", "price")
+    return _daily(spark, base).select(
+        "itemid", "date", "itemsoldcntshow",
+        F.coalesce(F.col("_price_sum").cast("double"), F.lit(0.0)).alias("price"))
 
 
 def panel_item_totals(spark, base):
     """Per category and item: counter and price totals over the whole panel."""
-    return pn.item_totals(_panel(spark, base)).select(
+    return pn.item_totals(_daily(spark, base)).select(
         "category", "itemid", "total_sold", "total_price", "mean_price")
 
 
 def top_items_by_total(spark, base):
     """Per category, the items with the largest summed counter."""
-    totals = pn.item_totals(_panel(spark, base))
+    totals = pn.item_totals(_daily(spark, base))
     ranked = top_k_per_group(totals, ["category"],
                              [F.col("total_sold").desc_nulls_last(), F.col("itemid").asc()], K)
     return ranked.select("category", "itemid", "total_sold", F.col("rank").cast("int").alias("rank"))
 
 
-def _item_history(panel: DataFrame) -> DataFrame:
-    return fc.item_sma_history(pn.daily_totals(panel, "itemid"), W)
+def _item_history(daily: DataFrame) -> DataFrame:
+    return fc.item_sma_history(daily.select("itemid", "date", "itemsoldcntshow"), W)
 
 
 def item_sma_history(spark, base):
     """Per item and day: summed counter and its moving average."""
-    return _item_history(_panel(spark, base)).select("itemid", "date", "value", "sma")
+    return _item_history(_daily(spark, base)).select("itemid", "date", "value", "sma")
 
 
 def item_distinct_sma_trend(spark, base):
     """Per item: last distinct moving averages (first-seen order) and their trend."""
-    d = fc.item_distinct_trend(_item_history(_panel(spark, base)), W)
+    d = fc.item_distinct_trend(_item_history(_daily(spark, base)), W)
     return d.select("itemid", "smas",
                     (F.col("_last_sum") / F.lit(W)).cast("double").alias("last_sma"),
                     ((F.col("_last_sum") - F.col("_prev_sum")) / F.lit(W)).cast("double").alias("trend"))
@@ -82,12 +89,11 @@ def _item_forecast(daily: DataFrame) -> DataFrame:
 
 def item_forecast(spark, base):
     """Per item: total of the next days' projected counter values."""
-    daily = pn.daily_item_series(_panel(spark, base))
-    return _item_forecast(daily).select("itemid", "category", "forecast_total")
+    return _item_forecast(_daily(spark, base)).select("itemid", "category", "forecast_total")
 
 
 def _top_forecast(spark, base, rank_by):
-    outlook = fc.item_outlook(pn.daily_item_series(_panel(spark, base)), W, H)
+    outlook = fc.item_outlook(_daily(spark, base), W, H)
     return fc.top_forecast_items(outlook, None, rank_by, K)
 
 
@@ -144,7 +150,7 @@ def forecast_page_refresh(spark, base):
     checkpointed: category series (sums of item sums; mean price as summed
     prices over known prices) and item forecasts and rankings all read it.
     """
-    daily = checkpointed(pn.daily_item_series(_panel(spark, base)))
+    daily = checkpointed(_daily(spark, base))
     by_category = pn.category_daily_from_items(daily)
     history = fc.moving_average(fc.category_series(by_category), ["category", "measure"], W)
     forecasts = fc.linear_forecast(fc.sma_trend(history, ["category", "measure"]), ["category", "measure"], H)
