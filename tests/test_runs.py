@@ -73,3 +73,18 @@ def test_versioned_writes(spark, scratch):
     assert store.latest_version("watchlist", before="0002") == "0001"
     store.write_version(df, "watchlist", "0002")
     assert store.read_version("watchlist", "0002").count() == 1
+
+
+def test_dedup_and_watchlist_versions(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    store = TableStore(spark, scratch)
+    log = tables.product_changes(spark, base)
+    cleaned = runs.run_dedup_change_log(log, store, "0001")
+    assert cleaned.count() == log.distinct().count()
+    assert cleaned.select("seq").distinct().count() == cleaned.count()
+    assert store.versions("change_log") == ["0001"]
+
+    from shelfwatch.operators.watchlist import apply_edits
+    watch, edits = tables.watchlist(spark, base), tables.watchlist_edits(spark, base)
+    saved = runs.run_watchlist_edits(watch, edits, store, "0001")
+    assert _rows(saved, ["position", "category"]) == _rows(apply_edits(watch, edits), ["position", "category"])
