@@ -63,3 +63,30 @@ def test_global_row_number_over_many_partitions(spark):
     want = [r.tie for r in sorted(df.collect(), key=lambda r: (-r.k, r.tie))]
     assert got == want
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+
+
+def _ancestors(plan_text, marker):
+    """Lines on the path from the plan's root down to the first line containing ``marker``."""
+    lines = plan_text.splitlines()
+    idx = next(i for i, line in enumerate(lines) if marker in line)
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-|"))
+
+    path, level = [], depth(lines[idx])
+    for line in reversed(lines[:idx]):
+        if depth(line) < level:
+            path.append(line)
+            level = depth(line)
+    return path
+
+
+def test_panel_filler_days_are_never_shuffled(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = forecasting.filled_item_panel(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above = _ancestors(plan, "Generate explode")
+    assert above and not any("Exchange" in line or "Sort" in line for line in above)
