@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,25 +55,49 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once as a parquet table under the checkpoint folder and read back.
+class StoredCopy:
+    """``df`` written once as Parquet in the shared checkpoint folder and read back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` does, but the copy is
-    columnar: cheaper to write than serialized rows, and later reads prune
-    columns and push filters into it.  Every call takes a new folder.
+    columnar: later reads prune columns and push filters into it.  ``drop``
+    removes the copy when nothing reads it any more.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str = "cut"):
+        self.spark = df.sparkSession
+        self.path = work_dir(self.spark, purpose)
+        df.write.parquet(self.path)
+        self.df = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def drop(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def settled(df: DataFrame, *copies: StoredCopy) -> DataFrame:
+    """``df`` computed now into a Spark checkpoint, after which its ``copies`` are removed.
+
+    For narrow results.  Spark deletes the checkpoint itself once nothing refers
+    to it, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    path = work_dir(df.sparkSession, "cut")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    out = df.checkpoint()
+    for copy in copies:
+        copy.drop()
+    return out
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of a ``StoredCopy`` that stays for as long as the application runs."""
+    return StoredCopy(df).df
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    Streaming checkpoints, versioned tables written by a registered query and
-    lineage cuts all live under ``spark.checkpoint.dir`` (the folder every
-    executor can reach).  A new sub-folder is taken per call so runs never
-    collide and nothing has to be deleted.
+    Streaming checkpoints, versioned tables written by a query and lineage cuts
+    all live under ``spark.checkpoint.dir`` (the folder every executor can
+    reach).  A new sub-folder is taken per call, so runs never collide.
     """
-    base = checkpoint_root(spark)
-    return os.path.join(base.removeprefix("file:"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
