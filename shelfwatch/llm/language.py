@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.scan import BASE, NO_LETTER, Words, mix, slices
+from shelfwatch.llm.scan import NO_LETTER, Words, slices
 from shelfwatch.sources.tables import table_path
 
 WINDOWS = (2, 4)
@@ -26,7 +26,7 @@ SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 _RULED_OUT = -1e3
 #: Slices whose words are labelled together.
-_TOGETHER = 8
+_TOGETHER = 12
 
 #: Scripts by the first UTF-8 byte of their letters: Greek, Cyrillic, Hebrew and
 #: Armenian, Arabic and Syriac, South and South-East Asian, East Asian, Hangul.
@@ -39,20 +39,16 @@ N_SCRIPTS = 8
 
 def _slots(words: Words) -> Iterator[np.ndarray]:
     """Per byte and window size, the slot of the bytes that end there, cut at the word's start."""
-    data = np.where(NO_LETTER[words.data], 0, words.data).astype(np.uint64)
-    code, held = data + np.uint64(1), {}
-    place = np.zeros(len(data), np.int64)
-    if len(words.start):
-        place[words.start[0]:] = np.arange(words.start[0], len(data)) - np.repeat(
-            words.start, np.diff(words.start, append=len(data)))
+    data = np.where(NO_LETTER[words.data], 0, words.data).astype(np.uint32)
+    code, before, held = data, data, {}
     for back in range(1, max(WINDOWS)):
-        before = np.zeros(len(data), np.uint64)
-        before[back:] = data[:-back]
-        before[place < back] = 0
-        code = code + (before << np.uint64(8 * back))
+        earlier = np.zeros(len(data), np.uint32)
+        earlier[1:] = before[:-1]
+        earlier[words.start] = 0
+        code, before = code | earlier << np.uint32(8 * back), earlier
         held[back + 1] = code
     for size in WINDOWS:
-        yield (mix(held[size] * BASE + np.uint64(size)) >> np.uint64(64 - 18)).astype(np.int64)
+        yield (held[size] + np.uint32(size)) * np.uint32(0x9E3779B1) >> np.uint32(32 - 18)
 
 
 def _word_scripts(words: Words) -> np.ndarray:
@@ -88,8 +84,8 @@ class LanguageModel:
         """``counts``: a row per language, a column per slot and then per script."""
         self.names = names
         windows, scripts = counts[:, :SLOTS] + 0.5, counts[:, SLOTS:]
-        self.log = np.log(windows / windows.sum(axis=1, keepdims=True)).T.astype(np.float32)
-        self.log -= self.log.mean(axis=1, keepdims=True)
+        log = np.log(windows / windows.sum(axis=1, keepdims=True))
+        self.log = (log - log.mean(axis=0)).astype(np.float32) if names else log
         used = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
         self.out = np.where(used | ~used.any(axis=0), 0, _RULED_OUT).T.astype(np.float32)
 
@@ -97,10 +93,11 @@ class LanguageModel:
         if not len(words.start):
             return np.zeros((0, len(self.names)), np.float32)
         total = self.out[_word_scripts(words)]
-        letters = ~NO_LETTER[words.data]
-        first = np.searchsorted(np.flatnonzero(letters), words.start)
-        for slot in _slots(words):
-            total = total + np.add.reduceat(self.log[slot[letters]], first, axis=0)
+        letters = np.flatnonzero(~NO_LETTER[words.data])
+        first = np.searchsorted(letters, words.start)
+        slots = [slot[letters] for slot in _slots(words)]
+        for i, log in enumerate(self.log):
+            total[:, i] += np.add.reduceat(sum(log[slot] for slot in slots), first)
         return total
 
 

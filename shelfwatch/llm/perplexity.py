@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.scan import Words, mix, per_text, range_hashes, shingles, slices
+from shelfwatch.llm.scan import SPACE, Words, mix, per_text, range_hashes, shingles, slices
 from shelfwatch.session import StoredCopy, settled
 from shelfwatch.sources.tables import table_path
 
@@ -88,13 +88,23 @@ class WindowModel:
             self.keys[n], self.log[n] = codes, np.log(np.maximum(own, 1e-12)).astype(np.float32)
             self.contexts[n], self.rest[n] = contexts, np.log(np.maximum(rest, 1e-12)).astype(np.float32)
             lower, below = own, codes
+        self.direct = None
 
     @staticmethod
     def _mask(n: int) -> np.uint32:
         return np.uint32((1 << (_BITS * n)) - 1)
 
-    def log_probability(self, codes: np.ndarray, n: int = ORDER) -> np.ndarray:
+    def log_probability(self, codes: np.ndarray) -> np.ndarray:
         """Log probability of each window's last character after the ones before it."""
+        if self.direct is None:  # unpacked once per worker: a lookup is faster than a search
+            self.direct = np.full(1 << (_BITS * ORDER), np.nan, np.float32)
+            self.direct[self.keys[ORDER]] = self.log[ORDER]
+        out = self.direct[codes]
+        new = np.flatnonzero(np.isnan(out))
+        out[new] = self._search(codes[new], ORDER)
+        return out
+
+    def _search(self, codes: np.ndarray, n: int) -> np.ndarray:
         if not n or not len(self.keys[n]):
             return np.full(len(codes), -_BITS * np.log(2), np.float32)
         at = np.minimum(np.searchsorted(self.keys[n], codes), len(self.keys[n]) - 1)
@@ -104,8 +114,7 @@ class WindowModel:
             before = codes[new] >> np.uint32(_BITS)
             at = np.minimum(np.searchsorted(self.contexts[n], before), len(self.contexts[n]) - 1)
             known = self.contexts[n][at] == before
-            out[new] = np.where(known, self.rest[n][at], 0) + self.log_probability(
-                codes[new] & self._mask(n - 1), n - 1)
+            out[new] = np.where(known, self.rest[n][at], 0) + self._search(codes[new] & self._mask(n - 1), n - 1)
         return out
 
 
@@ -142,7 +151,7 @@ def text_counts(words: Words) -> dict[str, np.ndarray]:
     """Per text: characters in words, symbols, repeated lines and words in repeated windows."""
     data, offsets = words.data, words.offsets
     starts = (data & 0xC0) != 0x80
-    spaces = np.isin(data, np.array([0x20, *range(0x09, 0x0E)], np.uint8))
+    spaces = SPACE[data]
     breaks = np.flatnonzero(data == 0x0A)
     bounds = np.union1d(np.union1d(offsets[:-1], breaks + 1), [len(data)])
     begin, end = bounds[:-1], bounds[1:].copy()

@@ -18,7 +18,6 @@ SLICE_ROWS = 4096
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0x94D049BB133111EB)
-_PERIOD = 256
 
 #: Bytes between words: ASCII white space, or everything but ASCII letters and non-ASCII.
 SPACE = np.zeros(256, dtype=bool)
@@ -28,7 +27,6 @@ NO_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
-_POWERS = np.cumprod(np.full(_PERIOD, BASE))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,18 +67,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes in each range; ranges are sorted and don't overlap."""
+    """A 64-bit hash of the bytes in each range, none of them empty, read eight at a time."""
     if not len(start):
         return np.zeros(0, np.uint64)
     length = end - start
-    origin = np.repeat(start, np.diff(start, append=len(data)))
-    place = np.arange(start[0], len(data)) - origin
-    inside = place < np.repeat(length, np.diff(start, append=len(data)))
-    held = (data[start[0]:].astype(np.uint64) + np.uint64(1)) * inside
-    held *= _POWERS[place % _PERIOD]
-    if length.max() > _PERIOD:
-        held *= (place // _PERIOD * 2 + 1).astype(np.uint64)
-    return mix(np.add.reduceat(held, start - start[0]) + length.astype(np.uint64))
+    blocks = (length + 7) >> 3
+    first = np.cumsum(blocks) - blocks
+    place = np.arange(first[-1] + blocks[-1]) - np.repeat(first, blocks)
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    held = eights[np.repeat(start, blocks) + (place << 3)]
+    over = (-length & 7).astype(np.uint64) << np.uint64(3)
+    last = first + blocks - 1
+    held[last] &= np.uint64(0xFFFFFFFFFFFFFFFF) >> over
+    held = mix(held + (place + 1).astype(np.uint64) * BASE)
+    return mix(np.add.reduceat(held, first) + length.astype(np.uint64))
 
 
 class Words:

@@ -23,16 +23,22 @@ from shelfwatch.sources.tables import table_path
 #: Words of abuse; one of them may be quoted, two different ones are meant.
 INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless"
 
-LABELLERS = ("few words", "repeated windows", "repeated words", "many symbols", "signs in words", "capitals",
+LABELLERS = ("repeated windows", "repeated words", "many symbols", "signs in words", "capitals",
              "exclamations", "columns", "insults")
 #: The tests are strict: none accuses a larger share of the fit texts.
-MAX_ALARM = 0.005
+MAX_ALARM = 0.001
 #: Texts that the scorer is trained on, at most (in expectation; chosen by a hash of their content).
 TRAINING_TEXTS = 10_000
 _WORD_BITS, _PAIR_BITS = 17, 12
 FEATURES = (1 << _WORD_BITS) + (1 << _PAIR_BITS)
 
 
+_BYTES = np.arange(256)
+_SIGN = (_BYTES >= 33) & (_BYTES <= 47) | (_BYTES == 124)
+_CAPITAL = (_BYTES >= 65) & (_BYTES <= 90)
+_SMALL = (_BYTES >= 97) & (_BYTES <= 122)
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
 
@@ -41,36 +47,38 @@ def _insult_hashes() -> np.ndarray:
     return Words(pa.array([INSULTS])).hashes()
 
 
-def _describe(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _describe(part: pa.RecordBatch, features: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Votes per text as bits, and its distinct features: slots and bounds per text."""
     words = Words(part.column("text"))
     counts, data, size = text_counts(words), words.data, words.size
     n = np.maximum(counts["n_words"], 1)
     inside = lambda flags: np.diff(np.searchsorted(np.flatnonzero(flags), words.offsets))
-    capital, small = inside((data >= 65) & (data <= 90)), inside((data >= 97) & (data <= 122))
     hashes = words.hashes()
     same = np.zeros(len(hashes), np.int64)
     same[1:] = (hashes[1:] == hashes[:-1]) & (words.doc[1:] == words.doc[:-1])
-    signs = np.flatnonzero((data >= 33) & (data <= 47) | (data == 124))
     letters = Words(part.column("text"), lower=True, between=NO_LETTER)
     terms = letters.hashes()
     abuse = np.isin(terms, _insult_hashes())
     kinds = np.unique(letters.doc[abuse] * FEATURES + _slots(terms[abuse])) // FEATURES
     tests = [
-        counts["n_words"] < 10,
         5 * counts["n_repeat_words"] > n,
         10 * np.bincount(words.doc, same, size) > n,
         10 * counts["n_symbols"] > n,
-        4 * np.diff(np.searchsorted(signs, words.offsets)) > 3 * n,
-        capital > small,
+        4 * inside(_SIGN[data]) > 3 * n,
+        inside(_CAPITAL[data]) > inside(_SMALL[data]),
         10 * inside(data == ord("!")) > n,
         20 * inside(data == ord("|")) > n,
         np.bincount(kinds, minlength=size) >= 2,
     ]
     votes = sum(test.astype(np.int64) << i for i, test in enumerate(tests))
-    pairs = (window_codes(words) & np.uint32((1 << _PAIR_BITS) - 1)).astype(np.int64) + (1 << _WORD_BITS)
-    of_byte = np.repeat(np.arange(size), np.diff(words.offsets))
-    found = np.unique(np.concatenate([letters.doc * FEATURES + _slots(terms), of_byte * FEATURES + pairs]))
+    if not features:
+        return votes, np.zeros(0, np.int64), np.zeros(size + 1, np.int64)
+    pairs = np.zeros(size << _PAIR_BITS, bool)
+    of_byte = np.repeat(np.arange(size) << _PAIR_BITS, np.diff(words.offsets))
+    pairs[of_byte + (window_codes(words) & np.uint32((1 << _PAIR_BITS) - 1))] = True
+    pairs = np.flatnonzero(pairs)
+    pairs = (pairs >> _PAIR_BITS) * FEATURES + (pairs & ((1 << _PAIR_BITS) - 1)) + (1 << _WORD_BITS)
+    found = np.sort(np.concatenate([np.unique(letters.doc * FEATURES + _slots(terms)), pairs]))
     return votes, found % FEATURES, np.searchsorted(found, np.arange(size + 1) * FEATURES)
 
 
@@ -112,7 +120,7 @@ def train_scorer(slots: np.ndarray, first: np.ndarray, target: np.ndarray, epoch
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        votes, n = np.unique(_describe(part)[0], return_counts=True)
+        votes, n = np.unique(_describe(part, features=False)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(votes), pa.array(n)], ["votes", "n"])
 
 
