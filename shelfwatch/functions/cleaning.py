@@ -33,20 +33,21 @@ def money_sum(col) -> Column:
 def money_mean(col) -> Column:
     """Order-independent mean of a money column, as a double (null if all null)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(money(c)), F.count(c)).cast("double")
+    return F.try_divide(F.sum(money(c)).cast("double"), F.count(c))
 
 
 def sold_count(text: Column) -> Column:
     """Counter text to a count: 'N sold' -> N, 'xK sold' -> x*1000, 'xM sold' -> x*1e6.
 
     The product is rounded half-up to an integer.  Any other text (including
-    the empty string) gives null; callers decide what an absent value means.
+    the empty string), or a number too large for a counter, gives null; callers
+    decide what an absent value means.
     """
     number = F.regexp_extract(text, SOLD_PATTERN, 1)
     unit = F.regexp_extract(text, SOLD_PATTERN, 2)
     scale = (F.when(unit == "K", F.lit(1000)).when(unit == "M", F.lit(1000000))
              .otherwise(F.lit(1)))
-    value = F.round(number.cast("decimal(30,6)") * scale, 0).cast("bigint")
+    value = F.round(F.try_multiply(number.try_cast("decimal(27,6)"), scale), 0).try_cast("bigint")
     return F.when(text.rlike(SOLD_PATTERN), value)
 
 

@@ -155,7 +155,7 @@ def item_outlook(daily: DataFrame, window: int = 5, horizon: int = 5) -> DataFra
     return distinct.select(
         "itemid", "category", "total_sold",
         F.col("_total_price").cast("double").alias("total_price"), "_total_price",
-        F.try_divide(F.col("_total_price"), F.col("_price_count")).cast("double").alias("mean_price"),
+        F.try_divide(F.col("_total_price").cast("double"), F.col("_price_count")).alias("mean_price"),
         units.alias("_total_units"), (units / F.lit(window)).cast("double").alias("forecast_total"))
 
 

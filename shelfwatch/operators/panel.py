@@ -135,7 +135,7 @@ def category_daily_from_items(daily: DataFrame) -> DataFrame:
             .groupBy("category", "date")
             .agg(F.sum("itemsoldcntshow").alias("itemsoldcntshow"),
                  F.coalesce(F.sum("_price_sum").cast("double"), F.lit(0.0)).alias("price"),
-                 F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).cast("double").alias("mean_price")))
+                 F.try_divide(F.sum("_price_sum").cast("double"), F.sum("_price_n")).alias("mean_price")))
 
 
 def item_totals(panel_or_daily: DataFrame) -> DataFrame:
@@ -149,5 +149,5 @@ def item_totals(panel_or_daily: DataFrame) -> DataFrame:
             .groupBy("category", "itemid")
             .agg(F.sum("itemsoldcntshow").alias("total_sold"),
                  F.coalesce(F.sum("_price_sum"), F.lit(0)).alias("_total_price"),
-                 F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).cast("double").alias("mean_price"))
+                 F.try_divide(F.sum("_price_sum").cast("double"), F.sum("_price_n")).alias("mean_price"))
             .withColumn("total_price", F.col("_total_price").cast("double")))

@@ -30,12 +30,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     The rows are range-partitioned and sorted, each row gets its position in
     its partition, and a per-partition offset (one row per partition, so
     bounded by the partition count and broadcast) turns it into a global
-    position.  The input is checkpointed to the shared checkpoint folder
-    first: it is computed once, and the sort over the stored copy is
-    repeatable, so the counts and the numbered rows agree even if tasks are
-    retried.  ``order`` must be a total order.
+    position.  The sorted rows are stored with their positions, and offsets
+    and ranks are both read from that copy: sorting twice could draw the
+    borders between partitions differently.  ``order`` must be a total order.
     """
-    ordered = checkpointed(df).orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     offsets = (ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(

@@ -83,7 +83,7 @@ def _daily_with_periods(facts: DataFrame, recent: DataFrame) -> DataFrame:
     return (daily.join(F.broadcast(recent.select("date").withColumn("_recent", F.lit(True))),
                        "date", "left")
             .withColumn("_recent", F.coalesce(F.col("_recent"), F.lit(False)))
-            .withColumn("_price", F.try_divide(F.col("_price_sum"), F.col("_price_n")).cast("double")))
+            .withColumn("_price", F.try_divide(F.col("_price_sum").cast("double"), F.col("_price_n"))))
 
 
 def _period_aggregates():
@@ -135,7 +135,7 @@ def category_kpis(facts: DataFrame, recent: DataFrame, legacy_price_change: bool
     per_category = _daily_with_periods(facts, recent).groupBy("category").agg(
         F.coalesce(F.sum("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.sum("_units").alias("total_units"),
-        F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).cast("double").alias("avg_price"),
+        F.try_divide(F.sum("_price_sum").cast("double"), F.sum("_price_n")).alias("avg_price"),
         *_period_aggregates())
     recent_price = F.col("earlier_price") if legacy_price_change else F.col("recent_price")
     return per_category.select(

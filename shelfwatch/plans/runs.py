@@ -7,16 +7,21 @@ catalog version, so re-running the same days gives the same store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import audits as au
 from shelfwatch.operators import changes as ch
 from shelfwatch.operators import listings as ls
 from shelfwatch.operators import watchlist as wl
-from shelfwatch.plans.tracking import DAILY_RUN_GROUP, DAILY_RUN_WITHIN, daily_changes
-from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS
+from shelfwatch.plans.tracking import DAILY_CHANGE_COLUMNS, DAILY_RUN_GROUP, DAILY_RUN_WITHIN, daily_changes
+from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS, PRODUCT_CHANGES
+from shelfwatch.session import StoredCopy, work_dir
 from shelfwatch.sources import responses as rs
+from shelfwatch.sources import tables
 from shelfwatch.sources.store import TableStore
 
 CATALOG = "catalog"
@@ -27,54 +32,90 @@ TRIAGE = "triage"
 WATCHLIST = "watchlist"
 CHANGE_LOG = "change_log"
 
+DAILY_CHANGES = ("itemid bigint, date date, itemsoldcntshow bigint, price double, previous_price double, "
+                 "previous_sold bigint, response_id bigint, slot int, position int, page int, fetched_at timestamp")
+
 
 def _date_range(df: DataFrame, col: str = "date"):
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return row["lo"], row["hi"]
 
 
-def current_catalog(store: TableStore, base_catalog: DataFrame, before: str | None = None) -> DataFrame:
-    """The newest stored catalog version (below ``before``), else the base catalog."""
-    key = store.latest_version(CATALOG, before)
-    return base_catalog if key is None else store.read_version(CATALOG, key).select(*CATALOG_COLUMNS)
+def catalog_before(store: TableStore, base_catalog: DataFrame, day: dt.date, order: Sequence[str]) -> DataFrame:
+    """The catalog as it stood before ``day``, whatever days were run since.
+
+    The newest version from before ``day`` (else the base catalog) takes the changes logged
+    between the two.  Items that a later version added before ``day`` come from there, with
+    what was logged for them from ``day`` on undone.
+    """
+    key = store.latest_version(CATALOG, before=day.isoformat())
+    catalog = base_catalog if key is None else store.read_version(CATALOG, key)
+    catalog = catalog.select(*CATALOG_COLUMNS)
+    if not store.has(CHANGES):
+        return catalog
+    log = store.read(CHANGES)
+    between = log.filter((F.col("date") < day) & (F.col("date") > key if key else F.lit(True)))
+    newest = store.latest_version(CATALOG)
+    if newest is None or newest == key:
+        return ch.refresh_catalog(catalog, between, order)
+    added = (store.read_version(CATALOG, newest).select(*CATALOG_COLUMNS).filter(F.col("date") < day)
+             .join(catalog.select("itemid").distinct(), "itemid", "left_anti"))
+    state = F.struct(F.col("previous_price").alias("price"), F.col("previous_sold").alias("itemsoldcntshow"))
+    undone = log.filter(F.col("date") >= day).groupBy("itemid").agg(F.min_by(state, F.struct(*order)).alias("_new"))
+    return ch.refresh_catalog(catalog, between, order).unionByName(ch.apply_to_catalog(added, undone))
+
+
+def _record(changes: DataFrame, catalog: DataFrame, days: DataFrame, store: TableStore, order: Sequence[str]) -> DataFrame:
+    """Log the changes of ``days`` and write the catalog after them; returns the rows logged.
+
+    Versions of later days are written anew from the log, so the latest one stays
+    up to date when an earlier day is run again.
+    """
+    lo, hi = _date_range(days)
+    store.write_partitions(changes, CHANGES, ["date"], days)
+    log, start = store.read(CHANGES), lo
+    for key in sorted({hi.isoformat(), *(k for k in store.versions(CATALOG) if k > hi.isoformat())}):
+        store.write_version(ch.refresh_catalog(catalog, log.filter(F.col("date").between(start, key)), order), CATALOG, key)
+        catalog, start = store.read_version(CATALOG, key), dt.date.fromisoformat(key) + dt.timedelta(1)
+    return log.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
 
 
 def run_ingest(responses: DataFrame, store: TableStore, legacy_sold: bool = False) -> DataFrame:
     """Classify responses, write typed listings by date and quarantine rejects.
 
-    Returns the typed listing rows (read back from the store).
+    Each body is parsed once.  Returns the typed listing rows of the responses' days, read back.
     """
-    store.write_partitions(rs.triage(responses).drop("body"), TRIAGE, ["run_date"])
-    # parsed items feed two writes; keep them once (recomputed from the input if evicted)
-    typed = ls.typed_items(rs.item_elements(responses), legacy_sold=legacy_sold).drop("_e").persist()
-    try:
-        store.write_partitions(
-            ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at"),
-            SNAPSHOT, ["date"])
-        store.write_partitions(ls.rejects(typed), REJECTS, ["date"])
-    finally:
-        typed.unpersist()
-    dates = responses.select(F.col("run_date").alias("date")).distinct()
-    return store.read(SNAPSHOT).join(F.broadcast(dates), "date", "left_semi")
+    keep = ["response_id", "run_date", "fetched_at", "position", "category", "page"]
+    items = rs.item_elements(responses, keep, every=True)
+    copy = StoredCopy(ls.typed_items(items, legacy_sold=legacy_sold).drop("_e"), "items")
+    days = responses.select("run_date", F.col("run_date").alias("date")).distinct()
+    first = copy.df.filter(F.coalesce("slot", F.lit(0)) == 0)
+    store.write_partitions(first.select(*keep, "outcome", "n_items"), TRIAGE, ["run_date"], days)
+    typed = copy.df.filter("slot is not null")
+    store.write_partitions(ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at"),
+                           SNAPSHOT, ["date"], days)
+    store.write_partitions(ls.rejects(typed), REJECTS, ["date"], days)
+    copy.drop()
+    return store.read(SNAPSHOT).join(F.broadcast(days.select("date")), "date", "left_semi")
 
 
 def run_daily(responses: DataFrame, base_catalog: DataFrame, store: TableStore) -> DataFrame:
     """The daily job: ingest, diff against the catalog, append changes, new catalog version.
 
-    The catalog read is the newest version from before the first run date,
-    so re-running a date recomputes the same changes and replaces them.
+    The catalog read is the one from before the first run date, so running a date
+    again finds the same changes and replaces them.  A day whose responses were
+    corrected can end in another state; run the days after it again as well.
     """
     rows = run_ingest(responses, store)
-    lo, hi = _date_range(rows)
+    days = responses.select(F.col("run_date").alias("date")).distinct()
+    lo, _ = _date_range(days)
     if lo is None:
-        return rows.limit(0)
-    catalog = current_catalog(store, base_catalog, before=lo.isoformat())
-    changes = daily_changes(rows, catalog)
-    store.write_partitions(changes, CHANGES, ["date"])
-    written = store.read(CHANGES).filter(F.col("date").between(lo, hi))
-    refreshed = ch.refresh_catalog(catalog, written, order=(*DAILY_RUN_GROUP, *DAILY_RUN_WITHIN))
-    store.write_version(refreshed, CATALOG, hi.isoformat())
-    return written
+        return responses.sparkSession.createDataFrame([], DAILY_CHANGES)
+    order = (*DAILY_RUN_GROUP, *DAILY_RUN_WITHIN)
+    before = StoredCopy(catalog_before(store, base_catalog, lo, order), "catalog")
+    out = _record(daily_changes(rows, before.df), before.df, days, store, order)
+    before.drop()
+    return out
 
 
 def run_change_capture(snapshot: DataFrame, base_catalog: DataFrame, store: TableStore,
@@ -84,18 +125,19 @@ def run_change_capture(snapshot: DataFrame, base_catalog: DataFrame, store: Tabl
     With ``insert_new`` items missing from the catalog get a catalog row
     from their first sighting (numbered after the largest catalog_seq).
     """
-    lo, hi = _date_range(snapshot)
+    days = snapshot.select("date").distinct()
+    lo, _ = _date_range(days)
     if lo is None:
-        return snapshot.limit(0)
-    catalog = current_catalog(store, base_catalog, before=lo.isoformat())
-    changes = ch.capture_snapshot(snapshot, catalog, insert_new=insert_new)
-    store.write_partitions(changes.select(*CHANGE_COLUMNS), CHANGES, ["date"])
-    written = store.read(CHANGES).filter(F.col("date").between(lo, hi)).select(*CHANGE_COLUMNS)
+        return snapshot.sparkSession.createDataFrame([], PRODUCT_CHANGES)
+    before = StoredCopy(catalog_before(store, base_catalog, lo, ("date", "seq")), "catalog")
+    catalog = before.df
+    changes = ch.capture_snapshot(snapshot, catalog, insert_new=insert_new).select(*CHANGE_COLUMNS)
     if insert_new:
         top = catalog.agg(F.max("catalog_seq")).first()[0] or 0
         catalog = catalog.unionByName(ch.new_catalog_items(snapshot, catalog, ["date", "seq"], top + 1))
-    store.write_version(ch.refresh_catalog(catalog, written), CATALOG, hi.isoformat())
-    return written
+    out = _record(changes, catalog, days, store, ("date", "seq")).select(*CHANGE_COLUMNS)
+    before.drop()
+    return out
 
 
 def run_dedup_change_log(change_log: DataFrame, store: TableStore, key: str) -> DataFrame:
@@ -108,3 +150,55 @@ def run_watchlist_edits(watchlist: DataFrame, edits: DataFrame, store: TableStor
     """Apply keyword edits and save the watchlist as a new version."""
     store.write_version(wl.apply_edits(watchlist, edits), WATCHLIST, key)
     return store.read_version(WATCHLIST, key)
+
+
+# ---------------------------------------------------------------- whole jobs over the tables of a folder
+# Each writes its tables under ``root``, by default a new folder in the shared checkpoint folder.
+
+def _store(spark: SparkSession, root: str | None) -> TableStore:
+    return TableStore(spark, root or work_dir(spark, "tracker"))
+
+
+def ingest_listing_pages(spark: SparkSession, base: str, root: str | None = None, legacy_sold: bool = False) -> DataFrame:
+    """Landed responses into the typed snapshot, with triage and quarantine; the snapshot rows."""
+    return run_ingest(tables.page_responses(spark, base), _store(spark, root), legacy_sold).select(*ls.LISTING_COLUMNS)
+
+
+def ingest_listing_pages_legacy(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The same with the legacy sold-counter reading."""
+    return ingest_listing_pages(spark, base, root, legacy_sold=True)
+
+
+def capture_listing_changes(spark: SparkSession, base: str, root: str | None = None, insert_new: bool = False) -> DataFrame:
+    """Snapshot changes appended to the log, and the catalog after them; the change rows."""
+    return run_change_capture(tables.listing_snapshot(spark, base), tables.product_catalog(spark, base),
+                              _store(spark, root), insert_new)
+
+
+def capture_changes_insert_new(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The same, with a catalog row for every item that had none."""
+    return capture_listing_changes(spark, base, root, insert_new=True)
+
+
+def refresh_catalog(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The new catalog version after the snapshot's changes."""
+    store = _store(spark, root)
+    run_change_capture(tables.listing_snapshot(spark, base), tables.product_catalog(spark, base), store)
+    key = store.latest_version(CATALOG)
+    return (tables.product_catalog(spark, base) if key is None else store.read_version(CATALOG, key)).select(*CATALOG_COLUMNS)
+
+
+def daily_tracking_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Landed responses into snapshot, change log and catalog; the change rows."""
+    return run_daily(tables.page_responses(spark, base), tables.product_catalog(spark, base),
+                     _store(spark, root)).select(*DAILY_CHANGE_COLUMNS)
+
+
+def dedup_change_log(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The change log without replayed copies, saved as its first version."""
+    return run_dedup_change_log(tables.product_changes(spark, base), _store(spark, root), "0001").select(*CHANGE_COLUMNS)
+
+
+def apply_watchlist_edits(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The watchlist after all edits, saved as its first version."""
+    return run_watchlist_edits(tables.watchlist(spark, base), tables.watchlist_edits(spark, base), _store(spark, root), "0001")

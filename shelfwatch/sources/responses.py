@@ -30,14 +30,21 @@ TEXT_FIELDS = [
 ]
 
 
-def parsed_body() -> Column:
-    """The body as a VARIANT; null when absent or not valid JSON."""
-    return F.try_parse_json(F.col("body"))
+def parsed_body(responses: DataFrame) -> Column:
+    """The body as member ``v`` of a VARIANT; null when absent or not valid JSON.
+
+    The parser stops after the first value, so text behind it would go unnoticed: the
+    member that follows the body is only reached if nothing else does.  Of a repeated
+    key the last value counts, as most JSON readers have it.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(framed, "$.end", "int") == 1, framed)
 
 
 def list_items(parsed: Column) -> Column:
     """The array at mods.listItems; null when the document has another shape."""
-    return F.try_variant_get(parsed, "$.mods.listItems", "array<variant>")
+    return F.try_variant_get(parsed, "$.v.mods.listItems", "array<variant>")
 
 
 def outcome(parsed: Column, items: Column) -> Column:
@@ -53,10 +60,10 @@ def outcome(parsed: Column, items: Column) -> Column:
 
 def triage(responses: DataFrame) -> DataFrame:
     """Every stored response with its outcome, and the list length of usable ones."""
-    parsed = parsed_body()
+    parsed = parsed_body(responses)
     items = list_items(parsed)
     out = outcome(parsed, items)
-    return spread_for_parsing(responses).select(
+    return responses.select(
         "*", out.alias("outcome"),
         F.when(out == F.lit(OK), F.size(items)).cast("int").alias("n_items"))
 
@@ -68,34 +75,27 @@ def outcomes_by_day(triaged: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("items")))
 
 
-def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Spread response rows over all cores when the scan yields fewer tasks.
-
-    Parsing bodies is the CPU-heavy step.  A large table is read in many
-    splits and is left as it is; a table stored as one big file would parse
-    in a single task, so its rows are first dealt round-robin.
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores)
-    return responses
-
-
-def item_elements(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def item_elements(responses: DataFrame, keep: list[str] | None = None, every: bool = False) -> DataFrame:
     """One row per list item of every usable response: ``slot`` and the element ``_e``.
 
     A response stored twice yields its items twice.  ``keep`` lists the
     response columns carried along (default: identity and order columns).
     Only usable responses' arrays are exploded, inside one projection, so
-    each body is parsed once.
+    each body is parsed once.  With ``every``, a response without items has a row
+    too, with null slot, and all rows carry the ``outcome`` and ``n_items`` of theirs.
     """
     keep = keep or ["response_id", "run_date", "fetched_at", "position", "category", "page"]
-    parsed = parsed_body()
+    parsed = parsed_body(responses)
     items = list_items(parsed)
-    usable = F.when(outcome(parsed, items) == F.lit(OK), items)
-    return (spread_for_parsing(responses)
-            .select(*keep, F.posexplode(usable).alias("slot", "_e"))
-            .withColumn("slot", F.col("slot").cast("int")))
+    out = outcome(parsed, items)
+    usable = F.when(out == F.lit(OK), items)
+    if every:
+        rows = responses.select(*keep, out.alias("outcome"), F.size(usable).alias("n_items"),
+                                F.posexplode_outer(usable).alias("slot", "_e"))
+        rows = rows.withColumn("n_items", F.when(F.col("outcome") == OK, F.col("n_items")))
+    else:
+        rows = responses.select(*keep, F.posexplode(usable).alias("slot", "_e"))
+    return rows.withColumn("slot", F.col("slot").cast("int"))
 
 
 def field_text(field: str) -> Column:

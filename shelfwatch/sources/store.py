@@ -8,7 +8,9 @@ overwrite a path it is reading.  So:
   the previous version stays readable until the new one is complete;
 * an *appended* table is partitioned (by date, or by batch) and written with
   dynamic partition overwrite, so re-running a date or replaying a batch
-  replaces its partitions instead of adding rows twice.
+  replaces its partitions instead of adding rows twice.  Every partition
+  written holds one blank row, which readers skip: a date whose rerun has no
+  rows is thereby replaced as well, and a table without rows has a schema.
 
 Listing goes through the Hadoop FileSystem of the path, so the same code
 works on local disk, HDFS or an object store.
@@ -19,8 +21,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
+BLANK = "_blank"
 
 
 class TableStore:
@@ -69,13 +73,19 @@ class TableStore:
         return self.spark.read.parquet(f"{self.path(name)}/v={key}")
 
     # -- partition-replaced tables ------------------------------------------
-    def write_partitions(self, df: DataFrame, name: str, partition_cols: Sequence[str]) -> None:
-        """Replace exactly the partitions present in ``df``; all others stay."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(self.path(name)))
+    def write_partitions(self, df: DataFrame, name: str, partition_cols: Sequence[str], covered: DataFrame) -> None:
+        """Replace the partitions that ``covered`` lists by the rows of ``df``; all others stay.
+
+        ``covered`` has the partition columns and no null, and lists every partition in
+        ``df``.  Rows are gathered by partition before the write, and Spark splits large ones.
+        """
+        blank = covered.select(*partition_cols).distinct().withColumn(BLANK, F.lit(True))
+        rows = df.withColumn(BLANK, F.lit(None).cast("boolean")).unionByName(blank, allowMissingColumns=True)
+        (rows.hint("rebalance", *partition_cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(self.path(name)))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)).where(F.col(BLANK).isNull()).drop(BLANK)
 
     def has(self, name: str) -> bool:
         return self.exists(self.path(name))

@@ -32,6 +32,10 @@ def batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def _batch(store: TableStore, batch_id: int) -> DataFrame:
+    return store.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+
 def capture_batch(store: TableStore, base_catalog: DataFrame):
     """foreachBatch function: diff one micro-batch and carry the catalog forward."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +45,7 @@ def capture_batch(store: TableStore, base_catalog: DataFrame):
         rows = batch.withColumn(LOAD_DAY, F.to_date("loaded_at"))
         changes = ch.capture_snapshot(rows, catalog, batch_col=LOAD_DAY)
         store.write_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                               CHANGES, ["batch_id"])
+                               CHANGES, ["batch_id"], _batch(store, batch_id))
         written = store.read(CHANGES).filter(F.col("batch_id") == batch_id)
         store.write_version(ch.refresh_catalog(catalog, written, order=(LOAD_DAY, "date", "seq")),
                             CATALOG, key)

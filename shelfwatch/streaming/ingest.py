@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import listings as ls
-from shelfwatch.session import work_dir
+from shelfwatch.session import StoredCopy, work_dir
 from shelfwatch.streaming.control import run_to_end
 from shelfwatch.sources import responses as rs
 from shelfwatch.sources import tables
@@ -26,15 +26,14 @@ REJECTS = "rejects"
 def ingest_batch(store: TableStore, legacy_sold: bool = False):
     """foreachBatch function writing one micro-batch's listings and rejects."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        # the parsed items feed two sinks: keep them for the second write
-        typed = ls.typed_items(rs.item_elements(batch), legacy_sold=legacy_sold).drop("_e").persist()
-        try:
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            store.write_partitions(ls.listings(typed).select(*ls.LISTING_COLUMNS, tag), SNAPSHOT,
-                                   ["batch_id", "date"])
-            store.write_partitions(ls.rejects(typed).select("*", tag), REJECTS, ["batch_id", "date"])
-        finally:
-            typed.unpersist()
+        # the parsed items feed two sinks: store them for the second write
+        copy = StoredCopy(ls.typed_items(rs.item_elements(batch), legacy_sold=legacy_sold).drop("_e"), "items")
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        dates = batch.select(F.col("run_date").alias("date"), tag)
+        parts = ["batch_id", "date"]
+        store.write_partitions(ls.listings(copy.df).select(*ls.LISTING_COLUMNS, tag), SNAPSHOT, parts, dates)
+        store.write_partitions(ls.rejects(copy.df).select("*", tag), REJECTS, parts, dates)
+        copy.drop()
     return run
 
 

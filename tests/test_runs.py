@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.plans import runs
 from shelfwatch.plans.tracking import capture_listing_changes, daily_tracking_run
-from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS
+from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS, PAGE_RESPONSES
 from shelfwatch.sources import tables
 from shelfwatch.sources.store import TableStore
+from tests.builders import CATALOG_ROWS, catalog, day, snapshot
 
 
 def _rows(df, cols):
@@ -88,3 +89,58 @@ def test_dedup_and_watchlist_versions(spark, data_root, scratch):
     watch, edits = tables.watchlist(spark, base), tables.watchlist_edits(spark, base)
     saved = runs.run_watchlist_edits(watch, edits, store, "0001")
     assert _rows(saved, ["position", "category"]) == _rows(apply_edits(watch, edits), ["position", "category"])
+
+
+def _latest(store):
+    return _rows(store.read_version("catalog", store.latest_version("catalog")), CATALOG_COLUMNS)
+
+
+def test_rerun_of_any_single_day_changes_nothing(spark, scratch):
+    rows = [(1, day(2), 1, 90.0, 10), (2, day(2), 9, 5.0, 1), (3, day(3), 1, 80.0, 12), (4, day(3), 9, 6.0, 2),
+            (5, day(4), 2, 50.0, 5), (6, day(5), 1, 70.0, 12), (7, day(5), 9, 7.0, 3)]
+    snap, cat = snapshot(spark, rows), catalog(spark, CATALOG_ROWS)
+    for insert_new in (False, True):
+        store = TableStore(spark, os.path.join(scratch, str(insert_new)))
+        runs.run_change_capture(snap, cat, store, insert_new)
+        log, newest = _rows(store.read("changes"), CHANGE_COLUMNS), _latest(store)
+        for n in (2, 3, 4, 5):
+            runs.run_change_capture(snap.filter(F.col("date") == day(n)), cat, store, insert_new)
+            assert _rows(store.read("changes"), CHANGE_COLUMNS) == log
+            assert _latest(store) == newest
+
+
+def test_corrected_day_leaves_no_old_rows(spark, scratch):
+    cat, store = catalog(spark, CATALOG_ROWS), TableStore(spark, scratch)
+    assert runs.run_change_capture(snapshot(spark, [(1, day(2), 1, 90.0, 11)]), cat, store).count() == 1
+    assert runs.run_change_capture(snapshot(spark, [(1, day(2), 1, 100.0, 10)]), cat, store).count() == 0
+    assert store.read("changes").count() == 0
+
+
+def test_jobs_store_what_they_return(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    root = lambda name: os.path.join(scratch, name)
+    held = lambda name: TableStore(spark, root(name))
+
+    rows = runs.ingest_listing_pages(spark, base, root("ingest"))
+    assert rows.count() == held("ingest").read("snapshot").count()
+    assert held("ingest").read("triage").count() == tables.page_responses(spark, base).count()
+    assert held("ingest").read("rejects").count() > 0
+    files = [f for f in rows.inputFiles()]
+    assert len(files) <= 2 * rows.select("date").distinct().count()
+    assert runs.ingest_listing_pages_legacy(spark, base, root("legacy")).count() == held("legacy").read("snapshot").count()
+
+    for name in ("capture_listing_changes", "capture_changes_insert_new", "daily_tracking_run"):
+        changes = getattr(runs, name)(spark, base, root(name))
+        assert changes.count() == held(name).read("changes").count() > 0
+        assert held(name).latest_version("catalog")
+    assert _rows(runs.refresh_catalog(spark, base, root("refresh")), CATALOG_COLUMNS) == _latest(held("refresh"))
+    assert runs.dedup_change_log(spark, base, root("dedup")).count() == held("dedup").read_version("change_log", "0001").count()
+    assert runs.apply_watchlist_edits(spark, base, root("edits")).count() == held("edits").read_version("watchlist", "0001").count()
+
+
+def test_run_without_usable_responses(spark, scratch):
+    response = (1, day(2), None, 1, "books", 1, "u", 200, "text/html", "<html>", None)
+    responses = spark.createDataFrame([response], PAGE_RESPONSES)
+    changes = runs.run_daily(responses, catalog(spark, CATALOG_ROWS), TableStore(spark, scratch))
+    assert changes.count() == 0 and "previous_price" in changes.columns
+    assert runs.run_daily(responses.limit(0), catalog(spark, CATALOG_ROWS), TableStore(spark, scratch)).count() == 0

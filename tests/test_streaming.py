@@ -15,6 +15,7 @@ from shelfwatch.sources.store import TableStore
 from shelfwatch.streaming import changes as change_stream
 from shelfwatch.streaming import ingest as ingest_stream
 from shelfwatch.streaming.changes import TRACK_CHANGES_STREAM_SQL
+from tests.builders import CATALOG_ROWS, catalog, day, snapshot
 from tests.compare import assert_same_rows
 from shelfwatch import schemas
 from shelfwatch.streaming.control import run_to_end
@@ -112,3 +113,18 @@ def test_change_stream_by_load_day(spark, data_root, scratch):
     assert store.versions("catalog") == versions
     assert_same_rows(store.read("changes").select(*CHANGE_COLUMNS), TRACK_CHANGES_STREAM_SQL, base)
     assert store.read("changes").filter(F.col("batch_id").isNull()).count() == 0
+
+
+def test_streams_with_nothing_to_write(spark, scratch):
+    """Unusable responses and a first batch without changes give empty tables, and later batches work."""
+    responses = spark.createDataFrame([(1, day(2), None, 1, "books", 1, "u", 500, None, None, None)], schemas.PAGE_RESPONSES)
+    store = TableStore(spark, os.path.join(scratch, "ingest"))
+    ingest_stream.ingest_batch(store)(responses, 0)
+    assert store.read("snapshot").select(*ls.LISTING_COLUMNS).count() == 0
+
+    store = TableStore(spark, os.path.join(scratch, "changes"))
+    run = change_stream.capture_batch(store, catalog(spark, CATALOG_ROWS))
+    run(snapshot(spark, [(1, day(2), 1, 100.0, 10)]), 0)
+    assert store.read("changes").select(*CHANGE_COLUMNS).count() == 0
+    run(snapshot(spark, [(2, day(3), 1, 95.0, 10)]), 1)
+    assert store.read("changes").count() == 1
