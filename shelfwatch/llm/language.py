@@ -26,7 +26,7 @@ SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 _RULED_OUT = -1e3
 #: Slices whose words are labelled together.
-_TOGETHER = 12
+_TOGETHER = 20
 
 #: Scripts by the first UTF-8 byte of their letters: Greek, Cyrillic, Hebrew and
 #: Armenian, Arabic and Syriac, South and South-East Asian, East Asian, Hangul.

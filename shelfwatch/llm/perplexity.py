@@ -211,17 +211,17 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     usual = scored.df.where(f"n_words >= {MIN_WORDS}")
     quartiles = [F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"), F.count("*").alias("n")]
     every = usual.agg(*quartiles).first()
-    bands = (usual.where("lang is not null").groupBy("lang").agg(*quartiles)
-             .where(f"n >= {MIN_BAND_TEXTS}").select("lang", "q"))
+    bands = StoredCopy(usual.where("lang is not null").groupBy("lang").agg(*quartiles)
+                       .where(f"n >= {MIN_BAND_TEXTS}").select("lang", "q"), "bands")
     wide = BAND_WIDTH / 0.6745 * F.sqrt(1 + SHORT_BYTES / F.greatest("n_bytes", F.lit(1)))
     q = F.coalesce("q", F.array(*(F.lit(float(x)) for x in every["q"] or [0, 0, 0])))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    out = scored.df.join(bands, "lang", "left").select(
+    out = scored.df.join(bands.df, "lang", "left").select(
         "doc_id", *COUNTS, failed.alias("base_failed"), "log_perplexity",
         (q[1] - wide * (q[1] - q[0])).alias("lower"), (q[1] + wide * (q[2] - q[1])).alias("upper"))
     out = out.withColumn("kept", ~F.col("base_failed") & F.col("log_perplexity").between(F.col("lower"), F.col("upper")))
-    return settled(out, scored)
+    return settled(out, scored, bands)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
