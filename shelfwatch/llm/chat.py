@@ -53,7 +53,8 @@ def reply_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     for k in reversed(range(len(jumps))):
         higher = members.join(jumps[k], ["tree_id", "message_id"]).select(
             "tree_id", "leaf", F.col("above").alias("message_id"), (F.col("height") + (1 << k)).alias("height"))
-        members = members.union(higher)
+        copies.append(StoredCopy(members.union(higher), "members"))
+        members = copies[-1].df
     paths = StoredCopy(members.join(nodes.df, ["tree_id", "message_id"]), "paths")
     leaves = paths.df.groupBy("tree_id", "leaf").agg(
         F.avg("score").alias("score"), F.max("height").alias("top"),
