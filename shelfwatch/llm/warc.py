@@ -216,7 +216,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     page = lambda column: F.nullif(F.substring_index(column, ":", -1), F.lit("")).cast("long")
     held = (records.df.where("record_type = 'response'").dropDuplicates(["name"])
             .select(F.col("name").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")))
-    return settled(records.df.join(held, "refers_to", "left").select(
-        page("name").alias("page_id"), F.coalesce("payload_bytes", "b").alias("payload_bytes"),
-        F.coalesce("payload_digest", "d").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to")),
-        records)
+    again = records.df.where("record_type = 'revisit'").join(held, "refers_to", "left").select(
+        "name", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest"), "record_type", "refers_to")
+    rows = records.df.where("record_type = 'response'").select(again.columns).union(again)
+    return settled(rows.select(page("name").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                               page("refers_to").alias("refers_to")), records)
