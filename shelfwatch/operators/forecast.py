@@ -166,12 +166,21 @@ def top_forecast_items(totals: DataFrame, forecasts: DataFrame | None, rank_by:
     ``totals`` holds total_sold/_total_price/mean_price per item; with
     ``forecasts`` None it also holds the forecast (see :func:`item_outlook`).
     """
-    order_col = "_total_price" if rank_by == "total_price" else rank_by
     joined = totals if forecasts is None else totals.join(
         forecasts.select("itemid", "_total_units", "forecast_total"), "itemid")
-    joined = joined.filter(F.col("_total_units") != 0)
-    ranked = top_k_per_group(joined, ["category"],
-                             [F.col(order_col).desc_nulls_last(), F.col("itemid").asc()], k)
-    return ranked.select("category", F.col("rank").cast("int").alias("rank"), "itemid",
+    return top_forecast_rankings(joined, [rank_by], k).drop("rank_by")
+
+
+def top_forecast_rankings(outlook: DataFrame, measures: list[str], k: int = 5) -> DataFrame:
+    """:func:`top_forecast_items` for each of ``measures`` (column ``rank_by``), in one pass over the items."""
+    orders = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("rank_by"), money("_total_price" if m == "total_price" else m).alias("value"))
+        for m in measures])).alias("_order")
+    items = (outlook.filter(F.col("_total_units") != 0)
+             .select("category", "itemid", "forecast_total", "mean_price", orders)
+             .select("*", "_order.rank_by", "_order.value"))
+    ranked = top_k_per_group(items, ["rank_by", "category"],
+                             [F.col("value").desc_nulls_last(), F.col("itemid").asc()], k)
+    return ranked.select("rank_by", "category", F.col("rank").cast("int").alias("rank"), "itemid",
                          F.col("forecast_total").alias("forecasted_value"),
                          F.col("mean_price").alias("price"))

@@ -8,7 +8,7 @@ all kept (no deduplication), and nulls inside them are filled the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.cleaning import money, money_mean, money_sum
@@ -26,6 +26,20 @@ def date_bounds(changes: DataFrame):
     return row["lo"], row["hi"]
 
 
+_GROUP_ORDER = ["date", "_b"]
+
+
+def _filled_log(changes: DataFrame, catalog: DataFrame, values: list[str],
+                bucket_width: int) -> tuple[DataFrame, DataFrame]:
+    """Log rows with category and filled ``values``, and the per-group summary they were filled from."""
+    log = changes.select("itemid", "date", *values, "seq").withColumn("_b", seq_bucket("seq", bucket_width))
+    summary = (group_fill_summary(log, "itemid", _GROUP_ORDER, ["seq"], values)
+               .join(first_catalog_row(catalog, ["category"]), "itemid", "left"))
+    carried = carry_across_groups(summary, "itemid", _GROUP_ORDER, values)
+    real = fill_within_groups(log, carried, "itemid", _GROUP_ORDER, ["seq"], values, extra=["category"])
+    return real.select("itemid", "date", "category", *values, "seq"), carried
+
+
 def panel_parts(changes: DataFrame, catalog: DataFrame,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
     """The panel as (log rows filled, filler rows for days without a log row).
@@ -42,22 +56,14 @@ def panel_parts(changes: DataFrame, catalog: DataFrame,
     shuffled, sorted or joined.
     """
     lo, hi = date_bounds(changes)
-    log = changes.select(*[c for c in PANEL_COLUMNS if c != "category"]).withColumn(
-        "_b", seq_bucket("seq", bucket_width))
-    group_order = ["date", "_b"]
-    summary = (group_fill_summary(log, "itemid", group_order, ["seq"], PANEL_VALUES)
-               .join(first_catalog_row(catalog, ["category"]), "itemid", "left"))
-    carried = carry_across_groups(summary, "itemid", group_order, PANEL_VALUES)
-    ordered = Window.partitionBy("itemid").orderBy(*group_order)
+    real, carried = _filled_log(changes, catalog, PANEL_VALUES, bucket_width)
+    ordered = Window.partitionBy("itemid").orderBy(*_GROUP_ORDER)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in PANEL_VALUES:
         carried = carried.withColumn(f"_upto_{c}", F.last(f"_last_{c}", ignorenulls=True).over(upto))
     carried = (carried.withColumn("_next", F.lead("date").over(ordered))
                .withColumn("_prev", F.lag("date").over(ordered)))
 
-    real = fill_within_groups(log, carried, "itemid", group_order, ["seq"], PANEL_VALUES,
-                              extra=["category"]).select(*PANEL_COLUMNS)
-
     first_day = F.lit(lo).cast("date")
     end_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(hi).cast("date"))
     no_days = F.array().cast("array<date>")
@@ -114,18 +120,41 @@ def daily_item_series(panel: DataFrame) -> DataFrame:
         F.count("price").alias("_price_n"))
 
 
-def daily_item_series_from_parts(real: DataFrame, filler: DataFrame) -> DataFrame:
-    """:func:`daily_item_series` from the two panel parts.
+def observed_item_days(changes: DataFrame, catalog: DataFrame,
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """:func:`daily_item_series` of the days with log rows, plus the day's first and last filled values."""
+    real, _ = _filled_log(changes, catalog, ["itemsoldcntshow", "price"], bucket_width)
+    return real.groupBy("itemid", "category", "date").agg(
+        F.sum("itemsoldcntshow").alias("itemsoldcntshow"),
+        F.sum(money("price")).alias("_price_sum"),
+        F.count("price").alias("_price_n"),
+        *[pick(c, "seq").alias(f"_{name}_{c}") for name, pick in (("first", F.min_by), ("last", F.max_by))
+          for c in ("itemsoldcntshow", "price")])
+
+
+def fill_item_days(observed: DataFrame, lo, hi) -> DataFrame:
+    """:func:`daily_item_series` on every day from ``lo`` to ``hi``, from :func:`observed_item_days`.
 
-    Filler rows are already one per item and day, so only the log rows are
-    aggregated; filler rows pass through without a shuffle.
+    Observed days are distributed by item; each then emits itself and the
+    days up to the next one (an item's first day also those before it).  The
+    result is still distributed by item, so per-item windows and aggregates
+    on it need no shuffle of the much larger item-by-day table.
     """
-    observed = daily_item_series(real)
-    gaps = filler.select("itemid", "category", "date", "itemsoldcntshow",
-                         money("price").alias("_price_sum"),
-                         F.when(F.col("price").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-                         .cast("bigint").alias("_price_n"))
-    return observed.unionByName(gaps)
+    ordered = Window.partitionBy("itemid").orderBy("date")
+    start = F.when(F.lag("date").over(ordered).isNull(), F.lit(lo).cast("date")).otherwise(F.col("date"))
+    end = F.coalesce(F.date_sub(F.lead("date").over(ordered), 1), F.lit(hi).cast("date"))
+    days = (observed.withColumn("_start", start).withColumn("_end", end)
+            .withColumn("_day", F.explode(F.sequence("_start", "_end"))))
+    seen = F.col("_day") == F.col("date")
+
+    def filler(c: str) -> Column:
+        return F.when(F.col("_day") < F.col("date"), F.col(f"_first_{c}")).otherwise(F.col(f"_last_{c}"))
+
+    return days.select(
+        "itemid", "category", F.col("_day").alias("date"),
+        F.when(seen, F.col("itemsoldcntshow")).otherwise(filler("itemsoldcntshow")).alias("itemsoldcntshow"),
+        F.when(seen, F.col("_price_sum")).otherwise(money(filler("price"))).alias("_price_sum"),
+        F.when(seen, F.col("_price_n")).otherwise(filler("price").isNotNull().cast("bigint")).alias("_price_n"))
 
 
 def category_daily_from_items(daily: DataFrame) -> DataFrame:

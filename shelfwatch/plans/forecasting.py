@@ -27,9 +27,10 @@ def _panel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per-item daily series of the panel, without shuffling its filler rows."""
-    real, filler = pn.panel_parts(tables.product_changes(spark, base), tables.product_catalog(spark, base))
-    return pn.daily_item_series_from_parts(real, filler)
+    """Per-item daily series of the panel, distributed by item before its filler days exist."""
+    changes = tables.product_changes(spark, base)
+    observed = pn.observed_item_days(changes, tables.product_catalog(spark, base))
+    return pn.fill_item_days(observed, *pn.date_bounds(changes))
 
 
 def filled_item_panel(spark, base):
@@ -146,11 +147,14 @@ def category_avg_price_forecast(spark, base):
 def forecast_page_refresh(spark, base):
     """Everything the forecast page shows, as (series, category, itemid, date, step, value, rank).
 
-    The panel is reduced once to the per-item daily series, which is
-    checkpointed: category series (sums of item sums; mean price as summed
-    prices over known prices) and item forecasts and rankings all read it.
+    The log is reduced once to one row per item and logged day, which is
+    stored; the days between are generated on reading.  Category series (sums
+    of item sums; mean price as summed prices over known prices) and item
+    forecasts and rankings all come from it.
     """
-    daily = checkpointed(_daily(spark, base))
+    changes = tables.product_changes(spark, base)
+    observed = checkpointed(pn.observed_item_days(changes, tables.product_catalog(spark, base)))
+    daily = pn.fill_item_days(observed, *pn.date_bounds(changes))
     by_category = pn.category_daily_from_items(daily)
     history = fc.moving_average(fc.category_series(by_category), ["category", "measure"], W)
     forecasts = fc.linear_forecast(fc.sma_trend(history, ["category", "measure"]), ["category", "measure"], H)
@@ -162,25 +166,24 @@ def forecast_page_refresh(spark, base):
     null_int = F.lit(None).cast("int")
     null_item = F.lit(None).cast("bigint")
     null_date = F.lit(None).cast("date")
+    lines = F.explode(F.array(*[
+        F.struct(F.concat(F.lit(f"{name}_"), F.col("measure")).alias("series"), F.col(c).alias("value"))
+        for name, c in (("history", "value"), ("sma", "sma"))])).alias("_line")
+    top = fc.top_forecast_rankings(outlook, ["total_price", "total_sold"], K)
     parts = [
-        history.select(F.concat(F.lit("history_"), F.col("measure")).alias("series"), "category",
-                       null_item.alias("itemid"), "date", null_int.alias("step"),
-                       F.col("value").alias("value"), null_int.alias("rank")),
-        history.select(F.concat(F.lit("sma_"), F.col("measure")).alias("series"), "category",
-                       null_item.alias("itemid"), "date", null_int.alias("step"),
-                       F.col("sma").alias("value"), null_int.alias("rank")),
+        history.select("category", "date", lines).select(
+            "_line.series", "category", null_item.alias("itemid"), "date", null_int.alias("step"),
+            "_line.value", null_int.alias("rank")),
         forecasts.select(F.concat(F.lit("forecast_"), F.col("measure")).alias("series"), "category",
                          null_item.alias("itemid"), "date", "step",
                          F.col("forecast").alias("value"), null_int.alias("rank")),
         mean_forecast.select(F.lit("forecast_mean_price").alias("series"), "category",
                              null_item.alias("itemid"), "date", "step",
                              F.col("forecast").alias("value"), null_int.alias("rank")),
+        top.select(F.concat(F.lit("top_items_by_"), F.col("rank_by")).alias("series"), "category", "itemid",
+                   null_date.alias("date"), null_int.alias("step"),
+                   F.col("forecasted_value").alias("value"), "rank"),
     ]
-    for rank_by in ("total_price", "total_sold"):
-        top = fc.top_forecast_items(outlook, None, rank_by, K)
-        parts.append(top.select(F.lit(f"top_items_by_{rank_by}").alias("series"), "category", "itemid",
-                                null_date.alias("date"), null_int.alias("step"),
-                                F.col("forecasted_value").alias("value"), "rank"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -90,3 +90,14 @@ def test_panel_filler_days_are_never_shuffled(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     above = _ancestors(plan, "Generate explode")
     assert above and not any("Exchange" in line or "Sort" in line for line in above)
+
+
+@pytest.mark.parametrize("name", ["item_sma_history", "item_forecast", "item_distinct_sma_trend"])
+def test_item_forecasts_do_not_shuffle_filler_days(spark, data_root, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(forecasting, name)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    above = _ancestors(plan, "Generate explode")
+    assert above and not any("Exchange" in line for line in above)

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfwatch.plans import forecasting, reporting
 
 
@@ -20,6 +23,16 @@ def test_dashboard_refresh_series(spark, data_root):
                                                     ["category"], "diff_sales").items()}
     top = _pairs(out.filter("series = 'top_products'"), ["itemid"], "rank")
     assert top == _pairs(reporting.top_products(spark, base), ["itemid"], "rank")
+    singles = {
+        "daily_units": (reporting.sales_by_day, ["date"], "diff_sales"),
+        "daily_counter": (reporting.sold_counter_by_day_category, ["date", "category"], "itemsoldcntshow"),
+        "daily_mean_price": (reporting.avg_price_by_day_category, ["date", "category"], "price"),
+        "category_revenue": (reporting.revenue_by_category, ["category"], "revenue"),
+        "category_mean_price": (reporting.avg_price_by_category, ["category"], "price"),
+    }
+    for series, (report, keys, value) in singles.items():
+        want = _pairs(report(spark, base), keys, value)
+        assert want and _pairs(out.filter(F.col("series") == series), keys, "value") == pytest.approx(want), series
 
 
 def test_forecast_page_refresh_series(spark, data_root):
