@@ -1,10 +1,12 @@
 """Quality rules: counts that fail a text outright, and language-specific perplexity bands.
 
-A modified Kneser-Ney model over four-character windows is counted from every text by
-Spark.  Characters fall into 64 classes, so the model has at most 64**4 entries
-and can be broadcast whatever the corpus's size, which a model of words could not.  It is
-kept as sorted arrays of window codes.  Text far below its language's usual
-perplexity is repetitive or shouted, text far above it is a table or noise.
+Spark counts every word and every window of four characters of the corpus.  A word's
+probability comes from how often the other texts use it, and backs off, with modified
+Kneser-Ney discounts, to the probability of its spelling.  The spelling model has at most
+64**4 windows, kept as sorted arrays of window codes, and is broadcast.  The word counts
+grow with the corpus: words that make up at least ``FREQUENT`` of it, which are at most
+1 / ``FREQUENT``, are broadcast as a sorted hash array, and all others are joined.  Text far
+below its language's usual perplexity is repetitive or shouted, text far above it is noise.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ _BITS = 6
 _LINE_END = 29
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+#: Share of all words from which a word counts as frequent.
+FREQUENT = 2.0 ** -20
 #: Half the width of a band, in standard deviations as the quartiles give them.
 BAND_WIDTH = 4.5
 #: Texts of so many bytes have twice the variance of long ones, and a band to match.
@@ -47,20 +52,33 @@ def _classes() -> np.ndarray:
 _CLASS = _classes()
 
 
-def window_codes(words: Words) -> np.ndarray:
-    """Per byte, the classes of it and the three before it in its text (line ends before the start)."""
-    own = _CLASS[words.data]
+def window_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per byte, the classes of it and the three before it in its word (line ends before the start)."""
+    own = _CLASS[data]
     out = own.copy()
     for back in range(1, ORDER):
         before = np.full(len(own), _LINE_END, np.uint32)
         before[back:] = own[:-back]
         for i in range(back):
-            at = words.offsets[:-1] + i
-            before[at[at < words.offsets[1:]]] = _LINE_END
+            at = offsets[:-1] + i
+            before[at[at < offsets[1:]]] = _LINE_END
         out |= before << np.uint32(_BITS * back)
     return out
 
 
+def spelling(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Window codes of all bytes in words, and where each word begins among them (one more at the end)."""
+    bounds = np.concatenate([[0], np.cumsum(words.end - words.start)]).astype(np.int64)
+    return window_codes(words.data[~SPACE[words.data]], bounds), bounds
+
+
+def discounts(of: list[int]) -> np.ndarray:
+    """What modified Kneser-Ney takes from counts of 0, 1, 2 and more, given how many entries occur 1 to 4 times."""
+    of = [max(int(x), 1) for x in of]
+    y = of[0] / (of[0] + 2 * of[1])
+    return np.clip([0, *(k - (k + 1) * y * of[k] / of[k - 1] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.8])
+
+
 class WindowModel:
     """Interpolated modified Kneser-Ney probabilities of windows, as sorted arrays per order."""
 
@@ -77,9 +95,7 @@ class WindowModel:
         below = np.zeros(1, np.uint32)
         for n in range(1, ORDER + 1):
             codes, counts = tables[n]
-            of = [max(int((counts == k).sum()), 1) for k in range(1, 5)]
-            y = of[0] / (of[0] + 2 * of[1])
-            cut = np.clip([0, *(k - (k + 1) * y * of[k] / of[k - 1] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.8])
+            cut = discounts([(counts == k).sum() for k in range(1, 5)])
             taken = np.minimum(cut[np.minimum(counts, 3).astype(int)], counts)
             contexts, at = np.unique(codes >> np.uint32(_BITS), return_inverse=True)
             total = np.bincount(at, counts)
@@ -118,29 +134,68 @@ class WindowModel:
         return out
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_codes(words: Words) -> np.ndarray:
+    """Word hashes as negative numbers, so that they share a column with window codes."""
+    return (words.hashes() | np.uint64(1 << 63)).view(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         codes, at = np.unique(np.concatenate([x[0] for x in held]), return_inverse=True)
         return codes, np.bincount(at, np.concatenate([x[1] for x in held])).astype(np.int64)
 
+    def rows() -> Iterator[pa.RecordBatch]:
+        codes, counts = merged()
+        for at in range(0, len(codes), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(codes[at:at + 100_000]), pa.array(counts[at:at + 100_000])], ["code", "n"])
+
     for part in slices(batches):
-        held.append(np.unique(window_codes(Words(part.column("text"))), return_counts=True))
+        words = Words(part.column("text"))
+        held += [np.unique(codes, return_counts=True) for codes in (_word_codes(words), spelling(words)[0].astype(np.int64))]
         if sum(len(x[0]) for x in held) > 2_000_000:
             held = [merged()]
+            if len(held[0][0]) > 1_000_000:
+                yield from rows()
+                held = []
     if held:
-        codes, counts = merged()
-        for at in range(0, len(codes), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(codes[at:at + 100_000].astype(np.int32)),
-                                              pa.array(counts[at:at + 100_000])], ["code", "n"])
+        yield from rows()
 
 
-def train_model(docs: DataFrame) -> WindowModel:
-    """The model of all texts in ``docs``; what reaches the driver has at most 64**4 rows."""
-    counts = (docs.select(F.col("text").cast("string")).mapInArrow(_count_windows, "code int, n long")
-              .groupBy("code").agg(F.sum("n").alias("n")).toPandas())
-    return WindowModel(counts["code"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
+class WordModel:
+    """What every task holds to score words: spelling windows, frequent words and discounts."""
+
+    def __init__(self, windows: WindowModel, codes: np.ndarray, counts: np.ndarray, total: int, of: list[int], words: int):
+        """``of``: how many words occur 1 to 4 times; ``total`` and ``words``: all words, and different ones."""
+        order = np.argsort(codes)
+        self.windows, self.codes, self.counts, self.total = windows, codes[order], counts[order], max(total, 1)
+        self.cut = discounts(of)
+        taken = self.cut[1] * of[0] + self.cut[2] * of[1] + self.cut[3] * (words - of[0] - of[1])
+        self.rest = float(np.log(min(max(taken / self.total, 1e-9), 1)))
+
+    def frequent(self, codes: np.ndarray) -> np.ndarray:
+        """Counts of frequent words, 0 for others."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.counts[at], 0)
+
+    def log_probability(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Log probability of words that occur ``counts`` times, the occurrence at hand left out."""
+        others = np.maximum(counts - 1, 0)
+        own = (others - self.cut[np.minimum(others, 3)]) / self.total
+        return np.logaddexp(np.log(np.maximum(own, 1e-300)), self.rest + spelled)
+
+
+def train_model(counts: DataFrame) -> WordModel:
+    """The model from ``counts`` (code, n); at most 64**4 windows and 1 / ``FREQUENT`` words reach the driver."""
+    windows = counts.where("code >= 0").toPandas()
+    words = counts.where("code < 0")
+    total, different, *of = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
+    often = words.where(F.col("n") >= max(total * FREQUENT, 2)).toPandas()
+    return WordModel(WindowModel(windows["code"].to_numpy(np.int64), windows["n"].to_numpy(np.int64)),
+                     often["code"].to_numpy(np.int64), often["n"].to_numpy(np.int64), total, of, different)
 
 
 _SYMBOL = np.zeros(256, bool)
@@ -179,21 +234,40 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _score(model):
+    """Counts per text, the log probability of its frequent words, and its other words with their spelling's."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for part in slices(batches):
             words = Words(part.column("text"))
             counts = text_counts(words)
-            size = np.diff(words.offsets)
-            log = per_text(model.value.log_probability(window_codes(words)).astype(np.float64), words.offsets)
+            codes, (windows, bounds) = _word_codes(words), spelling(words)
+            spelled = per_text(model.value.windows.log_probability(windows).astype(np.float64), bounds)
+            often = model.value.frequent(codes)
+            log = np.where(often > 0, model.value.log_probability(often, spelled), 0)
+            rare = np.flatnonzero(often == 0)
+            lists = pa.array(np.searchsorted(rare, words.first).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("lang"),
-                 *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(size),
-                 pa.array(-log / np.maximum(size, 1))],
-                ["doc_id", "lang", *COUNTS, "n_bytes", "log_perplexity"])
+                [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), part.column("lang"),
+                 *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(np.diff(bounds[words.first])),
+                 pa.array(per_text(log, words.first)), pa.ListArray.from_arrays(lists, pa.array(codes[rare])),
+                 pa.ListArray.from_arrays(lists, pa.array(spelled[rare].astype(np.float32)))],
+                ["row", "doc_id", "lang", *COUNTS, "n_bytes", "log", "rare", "spelled"])
+            row += part.num_rows
 
     return run
 
 
+def _rare_words(scored: DataFrame, counts: DataFrame, model: WordModel) -> DataFrame:
+    """Per ``row``, the log probability of its words that are not frequent; those found nowhere else are only spelled."""
+    found = (scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("w")).select("row", "w.rare", "w.spelled")
+             .join(counts.where("code < 0 and n > 1").select(F.col("code").alias("rare"), "n"), "rare", "left"))
+    others = F.coalesce(F.col("n") - 1, F.lit(0))
+    cut = F.when(others == 1, model.cut[1]).when(others == 2, model.cut[2]).otherwise(model.cut[3])
+    spelled = F.col("spelled").cast("double") + model.rest
+    log = F.when(others == 0, spelled).otherwise(F.log((others - cut) / model.total + F.exp(spelled)))
+    return found.groupBy("row").agg(F.sum(log).alias("rare_log"))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang): counts, perplexity and ``kept``.
 
@@ -205,9 +279,16 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     texts.  Repeated rows are each judged, and no row is dropped.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    model = docs.sparkSession.sparkContext.broadcast(train_model(docs))
-    schema = ", ".join(["doc_id long, lang string", *(f"{c} long" for c in COUNTS), "n_bytes long, log_perplexity double"])
-    scored = StoredCopy(docs.mapInArrow(_score(model), schema), "perplexity")
+    counts = StoredCopy(docs.select("text").mapInArrow(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "counts")
+    model = train_model(counts.df)
+    schema = ", ".join(["row long, doc_id long, lang string", *(f"{c} long" for c in COUNTS),
+                        "n_bytes long, log double, rare array<long>, spelled array<float>"])
+    words = StoredCopy(docs.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), schema), "words")
+    log = F.col("log") + F.coalesce("rare_log", F.lit(0.0))
+    scored = StoredCopy(words.df.drop("rare", "spelled").join(_rare_words(words.df, counts.df, model), "row", "left")
+                        .select("doc_id", "lang", *COUNTS, "n_bytes", (-log / F.greatest("n_bytes", F.lit(1))).alias("log_perplexity")), "perplexity")
+    words.drop()
+    counts.drop()
     usual = scored.df.where(f"n_words >= {MIN_WORDS}")
     quartiles = [F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"), F.count("*").alias("n")]
     every = usual.agg(*quartiles).first()

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from shelfwatch.llm import perplexity
 from shelfwatch.llm.components import components
 from shelfwatch.llm.language import language_spans, train_languages
 from shelfwatch.llm.near_duplicates import near_duplicate_groups
@@ -100,6 +101,17 @@ def test_quality_rules_counts_and_bands(spark):
     assert sum(found[i].kept for i in range(300) if not found[i].base_failed) == sum(not found[i].base_failed for i in range(300))
 
 
+def test_joined_and_broadcast_words_score_alike(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = list(enumerate([" ".join(some_words(rng, rng.choice([3, 40, 300]), 900)) for _ in range(80)] + ODD))
+    found = []
+    for share in (0, 2 ** -9, 2):  # all repeated words are broadcast, some are, none is
+        monkeypatch.setattr(perplexity, "FREQUENT", share)
+        found.append({r.doc_id: r.log_perplexity for r in quality_rules(texts(spark, rows)).collect()})
+    assert found[0] == pytest.approx(found[1], rel=1e-5)
+    assert found[0] == pytest.approx(found[2], rel=1e-5)
+
+
 def test_filters_of_empty_tables(spark):
     for judge in (quality_rules, quality_scores):
         assert judge(texts(spark, [])).count() == 0
