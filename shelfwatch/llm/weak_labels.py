@@ -75,7 +75,7 @@ def _describe(part: pa.RecordBatch, features: bool = True) -> tuple[np.ndarray,
         return votes, np.zeros(0, np.int64), np.zeros(size + 1, np.int64)
     pairs = np.zeros(size << _PAIR_BITS, bool)
     of_byte = np.repeat(np.arange(size) << _PAIR_BITS, np.diff(words.offsets))
-    pairs[of_byte + (window_codes(words) & np.uint32((1 << _PAIR_BITS) - 1))] = True
+    pairs[of_byte + (window_codes(words.data, words.offsets) & np.uint32((1 << _PAIR_BITS) - 1))] = True
     pairs = np.flatnonzero(pairs)
     pairs = (pairs >> _PAIR_BITS) * FEATURES + (pairs & ((1 << _PAIR_BITS) - 1)) + (1 << _WORD_BITS)
     found = np.sort(np.concatenate([np.unique(letters.doc * FEATURES + _slots(terms)), pairs]))
