@@ -53,7 +53,7 @@ _CLASS = _classes()
 
 
 def window_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per byte, the classes of it and the three before it in its word (line ends before the start)."""
+    """Per byte, the classes of it and the three before it in its run (line ends before the start); runs begin at ``offsets``."""
     own = _CLASS[data]
     out = own.copy()
     for back in range(1, ORDER):
@@ -135,8 +135,11 @@ class WindowModel:
 
 
 def _word_codes(words: Words) -> np.ndarray:
-    """Word hashes as negative numbers, so that they share a column with window codes."""
-    return (words.hashes() | np.uint64(1 << 63)).view(np.int64)
+    """Word hashes as negative numbers, so that they share a column with window codes.
+
+    47 bits tell words apart; the zero bytes below them take no room in compressed shuffles.
+    """
+    return (words.hashes() >> np.uint64(16) << np.uint64(16) | np.uint64(1 << 63)).view(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
