@@ -34,8 +34,8 @@ FREQUENT = 2.0 ** -20
 BAND_WIDTH = 4.5
 #: Texts of so many bytes have twice the variance of long ones, and a band to match.
 SHORT_BYTES = 500
-#: Languages with fewer texts use the band of all texts.
-MIN_BAND_TEXTS = 200
+#: A language of so many texts has a band of twice the variance, and half of its spread is that of other languages.
+FEW_TEXTS = 20
 
 
 def _classes() -> np.ndarray:
@@ -276,10 +276,10 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under ten words, or over a fifth of the words in five-word
     windows that recur in the text.  ``kept``: not so, and the text's log perplexity per
-    byte lies in its language's band.  The band reaches from the median by
-    ``BAND_WIDTH`` deviations either way, wider for short texts.  A null, empty or blank
-    text has no words and fails; a null or rare language uses the band of all
-    texts.  Repeated rows are each judged, and no row is dropped.
+    byte lies in its language's band.  The band reaches from the language's own median by
+    ``BAND_WIDTH`` deviations either way, wider for short texts and, without a step, for
+    languages of few texts.  A null, empty or blank text has no words and fails; a null
+    language uses the band of all texts.  Repeated rows are each judged, and no row is dropped.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     counts = StoredCopy(docs.select("text").mapInArrow(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "counts")
@@ -295,15 +295,19 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     usual = scored.df.where(f"n_words >= {MIN_WORDS}")
     quartiles = [F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"), F.count("*").alias("n")]
     every = usual.agg(*quartiles).first()
-    bands = StoredCopy(usual.where("lang is not null").groupBy("lang").agg(*quartiles)
-                       .where(f"n >= {MIN_BAND_TEXTS}").select("lang", "q"), "bands")
-    wide = BAND_WIDTH / 0.6745 * F.sqrt(1 + SHORT_BYTES / F.greatest("n_bytes", F.lit(1)))
-    q = F.coalesce("q", F.array(*(F.lit(float(x)) for x in every["q"] or [0, 0, 0])))
+    overall = [float(x) for x in every["q"] or [0, 0, 0]]
+    bands = StoredCopy(usual.where("lang is not null").groupBy("lang").agg(*quartiles), "bands")
+    within = bands.df.agg(*(F.sum(F.col("n") * (F.col("q")[i + 1] - F.col("q")[i])) / F.sum("n") for i in (0, 1))).first()
+    typical = [overall[i + 1] - overall[i] if within[i] is None else within[i] for i in (0, 1)]
+    q = F.coalesce("q", F.array(*map(F.lit, overall)))
+    few = FEW_TEXTS / F.greatest(F.coalesce("n", F.lit(every["n"])), F.lit(1))
+    wide = BAND_WIDTH / 0.6745 * F.sqrt((1 + SHORT_BYTES / F.greatest("n_bytes", F.lit(1))) * (1 + few))
+    below, above = ((q[i + 1] - q[i] + few * typical[i]) / (1 + few) for i in (0, 1))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     out = scored.df.join(bands.df, "lang", "left").select(
         "doc_id", *COUNTS, failed.alias("base_failed"), "log_perplexity",
-        (q[1] - wide * (q[1] - q[0])).alias("lower"), (q[1] + wide * (q[2] - q[1])).alias("upper"))
+        (q[1] - wide * below).alias("lower"), (q[1] + wide * above).alias("upper"))
     out = out.withColumn("kept", ~F.col("base_failed") & F.col("log_perplexity").between(F.col("lower"), F.col("upper")))
     return settled(out, scored, bands)
 

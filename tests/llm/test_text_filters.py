@@ -101,6 +101,20 @@ def test_quality_rules_counts_and_bands(spark):
     assert sum(found[i].kept for i in range(300) if not found[i].base_failed) == sum(not found[i].base_failed for i in range(300))
 
 
+@pytest.mark.parametrize("few", [3, 20])
+def test_rare_language_has_its_own_band(spark, few):
+    """Made-up texts in a main language, a rare one with other letters, and noise said to be in the rare one."""
+    rng = random.Random(7)
+    speak = lambda sounds: " ".join("".join(rng.choice(sounds) for _ in range(rng.randint(2, 4))) for _ in range(200))
+    main = [speak("the cat sat on warm mat rain fell".split()) for _ in range(300)]
+    rare = [speak("ж щи ку zq ör ßa ñe xw vy já кто где сло во па ри му та ne ko".split()) for _ in range(few)]
+    noise = "".join(rng.choice("#$%&*ZQX019~^{}=+ ") for _ in range(1500))
+    rows = [(i, t, "aa" if i < 300 else "bb") for i, t in enumerate([*main, *rare, noise])]
+    kept = {r.doc_id: r.kept for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(kept[i] for i in range(300 + few))
+    assert few < 20 or not kept[300 + few]
+
+
 def test_joined_and_broadcast_words_score_alike(spark, monkeypatch):
     rng = random.Random(6)
     rows = list(enumerate([" ".join(some_words(rng, rng.choice([3, 40, 300]), 900)) for _ in range(80)] + ODD))
