@@ -1,14 +1,16 @@
 """Find benchmark questions in documents, reworded in numbers, names or units too.
 
 Numbers, names and units become typed placeholders in both texts; windows of the
-resulting words are joined by hash.  A document holds a question if enough of the
-question's windows are in it and the slots are consistent: a value of the question always
-stands for the same value in the document.  Built-in functions only.
+resulting words are joined by hash.  A window's position in the document less its place in
+the question is the same for all of one occurrence, its diagonal; neighbouring diagonals
+are merged to allow for missing or added words.  A document holds a question if one
+occurrence has enough of the question's windows and its slots are consistent: a value of the
+question always stands for the same value there.  Built-in functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.windows import word_windows
@@ -20,6 +22,8 @@ WINDOW = 8
 MIN_PLAIN = 5
 #: Share of a question's windows that a document must hold.
 MIN_SHARE = 0.5
+#: Diagonals at most so far apart belong to one occurrence.
+SLACK = 3
 
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 _UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks months years "
@@ -42,14 +46,39 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
                         WINDOW, F.col("words"), F.col("raw")).drop("words", "raw")
 
 
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """Per occurrence of a question in a document, and per document as a whole: n, first_word, last_word, slots.
+
+    The whole document counts as well because a question may be cut apart by other text.  A
+    window that recurs in the question is found on several diagonals; each place of the
+    question takes the one on which most places were found.
+    """
+    key = ["doc_id", "item_id"]
+    diagonals = hits.groupBy(*key, (F.col("position") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set(F.struct("place", "ends")).alias("held")).withColumn("votes", F.size("held"))
+    by_diagonal = Window.partitionBy(*key).orderBy("diagonal")
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > SLACK, F.lit(True)).cast("int")
+    spans = diagonals.withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_diagonal))
+    places = (spans.withColumn("span", F.explode(F.array("span", F.lit(0).cast("long"))))
+              .select(*key, "span", "diagonal", "votes", F.explode("held").alias("hit"))
+              .groupBy(*key, "span", F.col("hit.place").alias("place"))
+              .agg(F.max(F.struct("votes", (-F.col("diagonal")).alias("back"), F.col("hit.ends").alias("ends"))).alias("best")))
+    position = F.col("place") - F.col("best.back")
+    return places.groupBy(*key, "span").agg(
+        F.count("*").alias("n"), F.min(position).cast("long").alias("first_word"),
+        (F.max(position) + WINDOW - 1).cast("long").alias("last_word"),
+        F.filter(F.array_distinct(F.flatten(F.collect_set("best.ends"))), lambda s: s["asked"].isNotNull()).alias("slots"))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question: doc_id, item_id, first_word, last_word, share, n_changed.
 
     ``docs``: doc_id, text; ``benchmark``: item_id, text.  ``share`` is the part of the question's
-    windows found, ``n_changed`` the number of slots with another value than in the question.
-    Other documents have no row.  Null and empty texts hold nothing; questions of under
-    eight words, or of hardly any but placeholders, can't be told from chance and match nothing.
-    Repeated rows of either table count once.
+    windows found, ``n_changed`` the number of slots with another value than in the question,
+    both for the occurrence that is most complete and, of these, least changed.  Other
+    documents have no row.  Null and empty texts hold nothing.  Questions of under eight
+    words, or of hardly any but placeholders, match nothing.  Repeated rows of
+    either table count once.
     """
     marks = [NAME, NUMBER, UNIT]
     plain = sum((~F.col(f"w{i}").isin(marks)).cast("int") for i in range(WINDOW))
@@ -59,19 +88,17 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         slot(f"w{WINDOW - 1}", "last0").alias("last_slot")).distinct(), "questions")
     grams = StoredCopy(questions.df.select("gram").distinct(), "grams")
     found = _windows(docs, "doc_id").select("doc_id", "gram", "position", "first0", "last0").join(grams.df, "gram", "left_semi")
-    hits = found.join(questions.df, "gram")
-    ends = [F.struct(F.col(s).alias("asked"), F.regexp_replace(v, r"\p{Punct}+$", "").alias("found"))
-            for s, v in (("first_slot", "first0"), ("last_slot", "last0"))]
+    ends = F.array(*(F.struct(F.col(s).alias("asked"), F.regexp_replace(v, r"\p{Punct}+$", "").alias("found"))
+                     for s, v in (("first_slot", "first0"), ("last_slot", "last0"))))
+    hits = found.join(questions.df, "gram").select("doc_id", "item_id", "position", "place", ends.alias("ends"))
     totals = questions.df.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-    slots = F.filter(F.array_distinct(F.flatten(F.collect_set(F.array(*ends)))), lambda s: s["asked"].isNotNull())
-    matched = hits.groupBy("doc_id", "item_id").agg(
-        F.size(F.collect_set("place")).alias("n"), F.min("position").cast("long").alias("first_word"),
-        (F.max("position") + WINDOW - 1).cast("long").alias("last_word"), slots.alias("slots"))
     asked = F.transform("slots", lambda s: s["asked"])
-    return (matched.join(totals, "item_id").withColumn("share", F.col("n") / F.col("windows"))
-            .where((F.col("share") >= MIN_SHARE) & (F.size(F.array_distinct(asked)) == F.size("slots")))
-            .select("doc_id", "item_id", "first_word", "last_word", "share",
-                    F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("n_changed")))
+    leaks = (_occurrences(hits).join(totals, "item_id").withColumn("share", F.col("n") / F.col("windows"))
+             .where((F.col("share") >= MIN_SHARE) & (F.size(F.array_distinct(asked)) == F.size("slots")))
+             .select("doc_id", "item_id", "first_word", "last_word", "share",
+                     F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("n_changed")))
+    best = F.min_by(F.struct("first_word", "last_word", "share", "n_changed"), F.struct(-F.col("share"), "n_changed", "first_word", "last_word"))
+    return leaks.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def leaked_benchmark(spark: SparkSession, base: str) -> DataFrame:

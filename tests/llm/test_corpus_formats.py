@@ -125,6 +125,16 @@ def test_benchmark_leaks(spark):
 PERSONAL = "Mail a.b@mail.example.com, @x.y a@b@c.de or 192.0.2.1 and 1.2.3.999, card 4111 1111 1111 1111, call +1 (202) 555-0100."
 
 
+def test_questions_beside_variants_and_with_recurring_windows(spark):
+    """Made-up worksheets: the question, and the same one with other numbers."""
+    ask = "A baker sells {} loaves every morning and then bakes {} more for the market before he goes home to sleep"
+    lines = "we add the red box number {} then we add the red box number {} then we add the red box number {} and stop"
+    questions = spark.createDataFrame([(1, ask.format(12, 30)), (2, lines.format(4, 5, 6))], "item_id long, text string")
+    rows = [(1, ask.format(12, 30) + " . " + ask.format(7, 9)), (2, lines.format(4, 5, 6)), (3, "nothing of that kind is in this text at all")]
+    found = {(r.doc_id, r.item_id): (r.first_word, r.share, r.n_changed) for r in contaminated_documents(docs(spark, rows), questions).collect()}
+    assert found == {(1, 1): (0, 1.0, 0), (2, 2): (0, 1.0, 0)}
+
+
 def test_personal_data_by_form():
     kinds = [(k, PERSONAL[s:e]) for k, s, e in find_personal(PERSONAL)]
     assert kinds == [(0, "a.b@mail.example.com"), (0, "b@c.de"), (1, "192.0.2.1"), (2, "4111 1111 1111 1111"), (3, "+1 (202) 555-0100")]
