@@ -70,6 +70,35 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         F.filter(F.array_distinct(F.flatten(F.collect_set("best.ends"))), lambda s: s["asked"].isNotNull()).alias("slots"))
 
 
+def _exact_words(text: Column) -> Column:
+    """Lower-cased words without the quotes, brackets, commas and stops around them."""
+    text = F.regexp_replace(F.trim(F.coalesce(text, F.lit(""))), r"""(?<!\S)["'“”‘’«»(\[{]+(?=[^\s"'“”‘’«»(\[{])""", "")
+    text = F.regexp_replace(text, r"""(?<=[^\s"'“”‘’«»)\]}.,;:])["'“”‘’«»)\]}.,;:]+(?!\S)""", "")
+    return F.split(F.lower(text), r"\s+")
+
+
+def _verbatim(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Where questions without a usable window stand word for word; None if there is no such question."""
+    plain = F.transform(template_words(F.trim("text")), lambda w: (~w.isin(NAME, NUMBER, UNIT)).cast("int"))
+    usable = F.exists(F.sequence(F.lit(1), F.greatest(F.size("plain") - WINDOW + 1, F.lit(1))), lambda i: F.aggregate(
+        F.slice("plain", i, WINDOW), F.lit(0), lambda total, one: total + one) >= MIN_PLAIN)
+    short = StoredCopy(benchmark.where("item_id is not null and trim(text) <> ''")
+                       .select(F.col("item_id").cast("long"), plain.alias("plain"), _exact_words(F.col("text")).alias("words"))
+                       .where((F.size("plain") < WINDOW) | ~usable)
+                       .select("item_id", F.size("words").alias("size"), F.xxhash64("words").alias("run")).distinct(), "short")
+    sizes = [r["size"] for r in short.df.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1),
+                       lambda i: F.xxhash64(F.slice("words", i, F.col("size"))))
+    found = (docs.select(F.col("doc_id").cast("long"), _exact_words(F.col("text")).alias("words"))
+             .select("doc_id", "words", F.explode(F.array(*map(F.lit, sizes))).alias("size"))
+             .where(F.size("words") >= F.col("size")).select("doc_id", "size", F.posexplode(runs).alias("position", "run")))
+    return found.join(short.df, ["size", "run"]).select(
+        "doc_id", "item_id", F.col("position").cast("long").alias("first_word"),
+        (F.col("position") + F.col("size") - 1).cast("long").alias("last_word"), F.lit(1.0).alias("share"), F.lit(0).alias("n_changed"))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question: doc_id, item_id, first_word, last_word, share, n_changed.
 
@@ -77,7 +106,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows found, ``n_changed`` the number of slots with another value than in the question,
     both for the occurrence that is most complete and, of these, least changed.  Other
     documents have no row.  Null and empty texts hold nothing.  Questions of under eight
-    words, or of hardly any but placeholders, match nothing.  Repeated rows of
+    words, or of hardly any but placeholders, are found word for word only.  Repeated rows of
     either table count once.
     """
     marks = [NAME, NUMBER, UNIT]
@@ -97,6 +126,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where((F.col("share") >= MIN_SHARE) & (F.size(F.array_distinct(asked)) == F.size("slots")))
              .select("doc_id", "item_id", "first_word", "last_word", "share",
                      F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("n_changed")))
+    verbatim = _verbatim(docs, benchmark)
+    leaks = leaks if verbatim is None else leaks.union(verbatim)
     best = F.min_by(F.struct("first_word", "last_word", "share", "n_changed"), F.struct(-F.col("share"), "n_changed", "first_word", "last_word"))
     return leaks.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 

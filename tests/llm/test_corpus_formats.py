@@ -135,6 +135,15 @@ def test_questions_beside_variants_and_with_recurring_windows(spark):
     assert found == {(1, 1): (0, 1.0, 0), (2, 2): (0, 1.0, 0)}
 
 
+def test_questions_without_a_usable_window(spark):
+    questions = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "12 + 30 + 7 + 9 + 4 + 1 = 63"), (3, " "), (4, None)],
+                                      "item_id long, text string")
+    rows = [(1, 'They asked "Who wrote Hamlet?" again'), (2, "so 12 + 30 + 7 + 9 + 4 + 1 = 63."), (3, "Who wrote it? Hamlet"),
+            (4, "12 + 30 + 7 + 9 + 4 + 2 = 64"), (5, None), (6, "")]
+    found = [(r.doc_id, r.item_id, r.first_word, r.last_word) for r in contaminated_documents(docs(spark, rows), questions).collect()]
+    assert sorted(found) == [(1, 1, 2, 4), (2, 2, 1, 13)]
+
+
 def test_personal_data_by_form():
     kinds = [(k, PERSONAL[s:e]) for k, s, e in find_personal(PERSONAL)]
     assert kinds == [(0, "a.b@mail.example.com"), (0, "b@c.de"), (1, "192.0.2.1"), (2, "4111 1111 1111 1111"), (3, "+1 (202) 555-0100")]
