@@ -31,8 +31,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once if its row is repeated."""
-    left = _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """The document with the smallest id of each group of texts that are 80 % alike, once if its row is repeated."""
+    left = _without(docs, near_duplicate_groups(docs, percent=80, bands=80).where("not kept"))
     repeated = StoredCopy(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
     once = left.join(repeated.df, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return left.join(repeated.df, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))

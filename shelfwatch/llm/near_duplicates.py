@@ -27,7 +27,8 @@ from shelfwatch.session import StoredCopy, settled
 from shelfwatch.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-#: With 40 bands of 8 bins, two sets of similarity 0.85 share no bucket with probability 3e-6.
+#: With 40 bands of 8 bins, two sets of similarity 0.85 share no bucket with probability 3e-6;
+#: for similarity 0.8 that is 6e-4, and 4e-7 with 80 bands.
 BANDS = 40
 ROWS = 8
 #: Shingles per block of a large group; bounds the memory of a comparing task.
@@ -44,9 +45,9 @@ def distinct_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return found[index], np.searchsorted(doc[index], np.arange(words.size + 1))
 
 
-def signatures(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+def signatures(found: np.ndarray, first: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
     """One-permutation MinHash of sets with at least one shingle each: a row of bins per set."""
-    bins, sets = BANDS * ROWS, len(first) - 1
+    sets = len(first) - 1
     which = (((found >> np.uint64(32)) * np.uint64(bins)) >> np.uint64(32)).astype(np.int64)
     own = np.repeat(np.arange(sets), np.diff(first))
     out = np.full(sets * bins, _NONE)
@@ -64,27 +65,30 @@ def signatures(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        words = Words(part.column("text"), lower=True)
-        found, first = distinct_shingles(words)
-        size = np.diff(first)
-        some = np.flatnonzero(size)
-        sums = [np.zeros(words.size, np.uint64) for _ in range(2)]
-        bands = np.zeros((0, BANDS), np.uint64)
-        if len(some):
-            sums[0][some] = np.add.reduceat(found, first[some])
-            sums[1][some] = np.add.reduceat(mix(found ^ BASE), first[some])
-            held = signatures(found, np.append(first[some], len(found))).reshape(len(some), BANDS, ROWS)
-            bands = np.zeros((len(some), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for i in range(ROWS):
-                bands = mix(bands * BASE + held[:, :, i])
-        ends = np.cumsum(np.concatenate([[0], np.where(size > 0, BANDS, 0)])).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([
-            part.column("doc_id"), pa.array(size.astype(np.int64)),
-            pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1).view(np.int64))),
-        ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+def _describe(count: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words = Words(part.column("text"), lower=True)
+            found, first = distinct_shingles(words)
+            size = np.diff(first)
+            some = np.flatnonzero(size)
+            sums = [np.zeros(words.size, np.uint64) for _ in range(2)]
+            bands = np.zeros((0, count), np.uint64)
+            if len(some):
+                sums[0][some] = np.add.reduceat(found, first[some])
+                sums[1][some] = np.add.reduceat(mix(found ^ BASE), first[some])
+                held = signatures(found, np.append(first[some], len(found)), count * ROWS).reshape(len(some), count, ROWS)
+                bands = np.zeros((len(some), count), np.uint64) + np.arange(count, dtype=np.uint64)
+                for i in range(ROWS):
+                    bands = mix(bands * BASE + held[:, :, i])
+            ends = np.cumsum(np.concatenate([[0], np.where(size > 0, count, 0)])).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(size.astype(np.int64)),
+                pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1).view(np.int64))),
+            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+
+    return run
 
 
 def _joined(ids: list[int], sets: list[np.ndarray], left: int, percent: int) -> list[tuple[int, int]]:
@@ -155,18 +159,19 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, percent: int) -> Data
             .mapInArrow(_compare(percent), "a long, b long"))
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 85, bands: int = BANDS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
     Documents are linked if 100 * common shingles >= ``percent`` * all shingles of the
     two; ``component_id`` is the smallest doc_id reachable over links and ``kept`` marks
     that document.  A text of fewer than five words is one shingle; a null, empty or
     blank one has none and is linked with nothing.  Rows that repeat a doc_id share
-    its group.  A null doc_id is a document of its own: null component, kept.
+    its group.  A null doc_id is a document of its own: null component, kept.  A lower
+    ``percent`` needs more ``bands`` to find all pairs: 80 for 80.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = StoredCopy(docs.mapInArrow(
-        _describe, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sets")
+        _describe(bands), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sets")
     sets = described.df.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
     classes = StoredCopy(sets.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes")

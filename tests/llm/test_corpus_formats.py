@@ -163,6 +163,14 @@ def test_revealing_words(spark):
     assert clean[0].text == "old friend  wrote from [email] today" and clean[0].position == 1
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(50)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:45] + list("abcde"))), (3, " ".join(words[:40] + list("fghijklmno")))]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs(spark, rows), "").collect()) == [1, 3]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
