@@ -3,12 +3,13 @@
 Each stage takes (spark, docs, base) and returns the documents it leaves, with their columns;
 the last returns their pieces and places in the training sequences.  ``base`` is the folder of
 the other tables.  A stage's result is stored before the next one starts, so lost work is
-never more than a stage.  Documents without a doc_id can't be told apart and are left out.
+never more than a stage.  A document is its doc_id together with its text: a null doc_id, or
+one that stands on several texts, loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.decontamination import contaminated_documents
@@ -20,27 +21,43 @@ from shelfwatch.session import StoredCopy
 from shelfwatch.sources.tables import table_path
 
 
+def _key() -> Column:
+    """One number for a doc_id, which may be null, and its text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _key())
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``gone``; that list is stored, so Spark knows if it is small enough to broadcast."""
-    return docs.where("doc_id is not null").join(StoredCopy(gone.select("doc_id").distinct(), "gone").df, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the keys in ``gone``; that list is stored, so Spark knows if it is small enough to broadcast."""
+    keys = StoredCopy(gone.select(F.col("doc_id").alias("_key")).distinct(), "gone").df
+    return docs.withColumn("_key", _key()).join(keys, "_key", "left_anti").select(docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, quality_rules(docs).where("not kept"))
+    return _without(docs, quality_rules(_keyed(docs)).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The document with the smallest id of each group of texts that are 80 % alike, once if its row is repeated."""
-    left = _without(docs, near_duplicate_groups(docs, percent=80, bands=80).where("not kept"))
-    repeated = StoredCopy(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
-    once = left.join(repeated.df, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated.df, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    groups = near_duplicate_groups(_keyed(docs), percent=80, bands=80).where("not kept")
+    others = StoredCopy(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct(), "near").df
+    members = others.union(others.select(F.col("component_id").alias("_key"), "component_id").distinct())
+    named = StoredCopy(members.join(docs.select(_key().alias("_key"), F.col("doc_id").cast("long").alias("id")).distinct(), "_key"), "members").df
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_key")).alias("first"))
+    left = _without(docs, named.join(first.select("first._key"), "_key", "left_anti").select(F.col("_key").alias("doc_id")))
+    left = left.withColumn("_key", _key())
+    repeated = StoredCopy(docs.groupBy(_key().alias("_key")).agg(F.count("*").alias("n")).where("n > 1").select("_key"), "repeated")
+    once = left.join(repeated.df, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated.df, "_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no question of the ``benchmark`` table."""
-    return _without(docs, contaminated_documents(docs, spark.read.parquet(table_path(base, "benchmark"))))
+    return _without(docs, contaminated_documents(_keyed(docs), spark.read.parquet(table_path(base, "benchmark"))))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -36,6 +36,8 @@ BAND_WIDTH = 4.5
 SHORT_BYTES = 500
 #: A language of so many texts has a band of twice the variance, and half of its spread is that of other languages.
 FEW_TEXTS = 20
+#: Distance of a quartile from the median, at least; where most texts are copies it would be nothing but rounding.
+LEAST_SPREAD = 0.02
 
 
 def _classes() -> np.ndarray:
@@ -302,7 +304,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     q = F.coalesce("q", F.array(*map(F.lit, overall)))
     few = FEW_TEXTS / F.greatest(F.coalesce("n", F.lit(every["n"])), F.lit(1))
     wide = BAND_WIDTH / 0.6745 * F.sqrt((1 + SHORT_BYTES / F.greatest("n_bytes", F.lit(1))) * (1 + few))
-    below, above = ((q[i + 1] - q[i] + few * typical[i]) / (1 + few) for i in (0, 1))
+    below, above = (F.greatest((q[i + 1] - q[i] + few * typical[i]) / (1 + few), F.lit(LEAST_SPREAD)) for i in (0, 1))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     out = scored.df.join(bands.df, "lang", "left").select(

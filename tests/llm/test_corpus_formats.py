@@ -171,6 +171,23 @@ def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs(spark, rows), "").collect()) == [1, 3]
 
 
+def test_pipeline_tells_documents_apart_by_id_and_text(spark, scratch):
+    """Null and shared ids on different texts; only copies, rejected texts and leaked questions go."""
+    import corpus_pipeline
+
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, text("a")), (None, text("b")), (5, text("c")), (5, text("d")), (5, text("d")), (9, text("e")), (7, text("e")), (5, "too short")]
+    spark.createDataFrame([(1, text("b"))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = docs(spark, rows).withColumn("lang", F.lit("en"))
+    found = []
+    for stage in (corpus_pipeline.keep_quality, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        left = stage(spark, left, scratch)
+        found.append(sorted((r.doc_id or 0, r.text[0]) for r in left.collect()))
+    assert found[0] == [(0, "a"), (0, "b"), (5, "c"), (5, "d"), (5, "d"), (7, "e"), (9, "e")]
+    assert found[1] == [(0, "a"), (0, "b"), (5, "c"), (5, "d"), (7, "e")]
+    assert (0, "a") in found[2] and (5, "c") in found[2]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
