@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import cleaning as cl
-from shelfwatch.sources.responses import field_is_string, field_json, field_text
+from shelfwatch.sources.responses import TEXT_FIELDS, field_is_string, field_json, field_text
 
 LISTING_COLUMNS = ["response_id", "slot", "date", "category", "itemid", "price", "itemsoldcntshow",
                    "name", "instock", "discount", "ratingscore", "review"]
@@ -38,36 +38,40 @@ def _sold(text: Column, legacy: bool) -> Column:
 def typed_items(elements: DataFrame, legacy_sold: bool = False) -> DataFrame:
     """Parsed values of every list item, plus ``reason`` (null for a clean item) and ``raw``.
 
-    ``elements`` comes from :func:`shelfwatch.sources.responses.item_elements`.
+    ``elements`` comes from :func:`shelfwatch.sources.responses.item_elements`.  Field texts,
+    parsed values and the reason are columns of successive selects, so each is computed once.
     """
-    item_id, price, sold, disc = (field_text("itemId"), field_text("price"),
-                                  field_text("itemSoldCntShow"), field_text("discount"))
-    rating, review = field_text("ratingScore"), field_text("review")
-    itemid = cl.integer(item_id)
-    price_v = cl.number(price)
-    sold_v = _sold(sold, legacy_sold)
-    disc_v = cl.discount_pct(disc)
-    reason = (F.when(itemid.isNull(), F.lit(MISSING_ITEMID))
-              .when(price.isNotNull() & price_v.isNull(), F.lit(BAD_PRICE))
-              .when(sold.isNotNull() & sold_v.isNull(), F.lit(BAD_SOLD))
-              .when(disc.isNotNull() & disc_v.isNull(), F.lit(BAD_DISCOUNT))
-              .when(review.isNull(), F.lit(MISSING_REVIEW)))
-    raw = (F.when(reason == MISSING_ITEMID, field_json("itemId"))
-           .when(reason == BAD_PRICE, field_json("price"))
-           .when(reason == BAD_SOLD, field_json("itemSoldCntShow"))
-           .when(reason == BAD_DISCOUNT, field_json("discount"))
-           .when(reason == MISSING_REVIEW, field_json("review")))
-    return elements.select(
+    texts = elements.select("*", *[field_text(field).alias(f"_t_{field}") for field, _ in TEXT_FIELDS])
+    text = {field: F.col(f"_t_{field}") for field, _ in TEXT_FIELDS}
+    price, sold, disc = text["price"], text["itemSoldCntShow"], text["discount"]
+    rating, review = text["ratingScore"], text["review"]
+    values = texts.select(
         "*",
-        itemid.alias("itemid"),
-        price_v.alias("price"),
-        F.coalesce(sold_v, F.when(sold.isNull(), F.lit(0).cast("bigint"))).alias("itemsoldcntshow"),
-        field_text("name").alias("name"),
+        cl.integer(text["itemId"]).alias("itemid"),
+        cl.number(price).alias("price"),
+        _sold(sold, legacy_sold).alias("_sold"),
+        cl.discount_pct(disc).alias("_discount"))
+    reason = (F.when(F.col("itemid").isNull(), F.lit(MISSING_ITEMID))
+              .when(price.isNotNull() & F.col("price").isNull(), F.lit(BAD_PRICE))
+              .when(sold.isNotNull() & F.col("_sold").isNull(), F.lit(BAD_SOLD))
+              .when(disc.isNotNull() & F.col("_discount").isNull(), F.lit(BAD_DISCOUNT))
+              .when(review.isNull(), F.lit(MISSING_REVIEW)))
+    judged = values.withColumn("reason", reason)
+    raw = (F.when(F.col("reason") == MISSING_ITEMID, field_json("itemId"))
+           .when(F.col("reason") == BAD_PRICE, field_json("price"))
+           .when(F.col("reason") == BAD_SOLD, field_json("itemSoldCntShow"))
+           .when(F.col("reason") == BAD_DISCOUNT, field_json("discount"))
+           .when(F.col("reason") == MISSING_REVIEW, field_json("review")))
+    return judged.select(
+        *elements.columns,
+        "itemid", "price",
+        F.coalesce("_sold", F.when(sold.isNull(), F.lit(0).cast("bigint"))).alias("itemsoldcntshow"),
+        text["name"].alias("name"),
         F.try_variant_get(F.col("_e"), "$.inStock", "boolean").alias("instock"),
-        F.coalesce(disc_v, F.when(disc.isNull(), F.lit(0))).cast("int").alias("discount"),
+        F.coalesce("_discount", F.when(disc.isNull(), F.lit(0))).cast("int").alias("discount"),
         cl.empty_as_zero(rating, cl.number(rating)).cast("double").alias("ratingscore"),
         cl.empty_as_zero(review, cl.integer(review)).cast("bigint").alias("review"),
-        reason.alias("reason"),
+        "reason",
         raw.alias("raw"),
     ).withColumn("date", F.col("run_date"))
 

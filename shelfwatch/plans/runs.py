@@ -68,15 +68,18 @@ def catalog_before(store: TableStore, base_catalog: DataFrame, day: dt.date, ord
 def _record(changes: DataFrame, catalog: DataFrame, days: DataFrame, store: TableStore, order: Sequence[str]) -> DataFrame:
     """Log the changes of ``days`` and write the catalog after them; returns the rows logged.
 
-    Versions of later days are written anew from the log, so the latest one stays
-    up to date when an earlier day is run again.
+    If later days were run before, the one version written is that of the last of them: it
+    takes their changes from the log, and the items that they added.
     """
     lo, hi = _date_range(days)
     store.write_partitions(changes, CHANGES, ["date"], days)
-    log, start = store.read(CHANGES), lo
-    for key in sorted({hi.isoformat(), *(k for k in store.versions(CATALOG) if k > hi.isoformat())}):
-        store.write_version(ch.refresh_catalog(catalog, log.filter(F.col("date").between(start, key)), order), CATALOG, key)
-        catalog, start = store.read_version(CATALOG, key), dt.date.fromisoformat(key) + dt.timedelta(1)
+    log, newest = store.read(CHANGES), store.latest_version(CATALOG)
+    key = max(hi.isoformat(), newest or "")
+    if newest == key:
+        later = store.read_version(CATALOG, newest).select(*CATALOG_COLUMNS).filter(F.col("date") > hi)
+        catalog = catalog.unionByName(later.join(catalog.select("itemid").distinct(), "itemid", "left_anti"))
+    after = ch.refresh_catalog(catalog, log.filter(F.col("date").between(lo, key)), order)
+    store.write_version(after, CATALOG, key, since=lo.isoformat())
     return log.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
 
 
@@ -133,8 +136,15 @@ def run_change_capture(snapshot: DataFrame, base_catalog: DataFrame, store: Tabl
     catalog = before.df
     changes = ch.capture_snapshot(snapshot, catalog, insert_new=insert_new).select(*CHANGE_COLUMNS)
     if insert_new:
-        top = catalog.agg(F.max("catalog_seq")).first()[0] or 0
-        catalog = catalog.unionByName(ch.new_catalog_items(snapshot, catalog, ["date", "seq"], top + 1))
+        newest = store.latest_version(CATALOG)
+        known = catalog if newest is None else store.read_version(CATALOG, newest)
+        top = known.agg(F.max("catalog_seq")).first()[0] or 0
+        added = ch.new_catalog_items(snapshot, catalog, ["date", "seq"], top + 1)
+        if newest is not None:  # a day run again: its items keep their numbers
+            kept = known.groupBy("itemid").agg(F.min("catalog_seq").alias("_kept"))
+            added = (added.join(kept, "itemid", "left").withColumn("catalog_seq", F.coalesce("_kept", "catalog_seq"))
+                     .select(*CATALOG_COLUMNS))
+        catalog = catalog.unionByName(added)
     out = _record(changes, catalog, days, store, ("date", "seq")).select(*CHANGE_COLUMNS)
     before.drop()
     return out

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Of a repeated key in a response body the last value counts, as most JSON readers have it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Item-day series are narrow rows that compress to little shuffle data
     # but carry heavy per-row window work; do not let adaptive coalescing
     # merge them into a handful of tasks.

@@ -30,21 +30,24 @@ TEXT_FIELDS = [
 ]
 
 
-def parsed_body(responses: DataFrame) -> Column:
-    """The body as member ``v`` of a VARIANT; null when absent or not valid JSON.
-
-    The parser stops after the first value, so text behind it would go unnoticed: the
-    member that follows the body is only reached if nothing else does.  Of a repeated
-    key the last value counts, as most JSON readers have it.
+def with_parsed_body(responses: DataFrame, out: str = "_parsed") -> DataFrame:
+    """Add the body as the first element of a VARIANT array; null when absent or not valid JSON.
+
+    The parser stops after the first value, so text behind it would go unnoticed.  The body
+    is therefore followed by its own hash: only if the array ends with that hash and nothing
+    else stands between them is the body one JSON value.  Of a repeated key the last value
+    counts if the session sets ``spark.sql.variant.allowDuplicateKeys`` (see
+    :data:`shelfwatch.session.RECOMMENDED_CONF`); else such a body is not valid.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit(',"end":1}')))
-    return F.when(F.try_variant_get(framed, "$.end", "int") == 1, framed)
+    seal = F.xxhash64("body")
+    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(F.col(out), "$[1]", "bigint") == seal) & F.try_variant_get(F.col(out), "$[2]", "variant").isNull()
+    return responses.withColumn(out, framed).withColumn(out, F.when(alone, F.col(out)))
 
 
 def list_items(parsed: Column) -> Column:
     """The array at mods.listItems; null when the document has another shape."""
-    return F.try_variant_get(parsed, "$.v.mods.listItems", "array<variant>")
+    return F.try_variant_get(parsed, "$[0].mods.listItems", "array<variant>")
 
 
 def outcome(parsed: Column, items: Column) -> Column:
@@ -58,14 +61,20 @@ def outcome(parsed: Column, items: Column) -> Column:
             .otherwise(F.lit(OK)))
 
 
+def _judged(responses: DataFrame) -> DataFrame:
+    """Every response with its ``outcome``, and ``_items``: its list if it is usable.
+
+    Each value is a column of its own select, so that no body is parsed more than once.
+    """
+    listed = with_parsed_body(responses).withColumn("_items", list_items(F.col("_parsed")))
+    judged = listed.withColumn("outcome", outcome(F.col("_parsed"), F.col("_items"))).drop("_parsed")
+    return judged.withColumn("_items", F.when(F.col("outcome") == OK, F.col("_items")))
+
+
 def triage(responses: DataFrame) -> DataFrame:
     """Every stored response with its outcome, and the list length of usable ones."""
-    parsed = parsed_body(responses)
-    items = list_items(parsed)
-    out = outcome(parsed, items)
-    return responses.select(
-        "*", out.alias("outcome"),
-        F.when(out == F.lit(OK), F.size(items)).cast("int").alias("n_items"))
+    return _judged(responses).withColumn("n_items", F.size("_items")).select(
+        *responses.columns, "outcome", F.when(F.col("outcome") == OK, F.col("n_items")).cast("int").alias("n_items"))
 
 
 def outcomes_by_day(triaged: DataFrame) -> DataFrame:
@@ -80,21 +89,18 @@ def item_elements(responses: DataFrame, keep: list[str] | None = None, every: bo
 
     A response stored twice yields its items twice.  ``keep`` lists the
     response columns carried along (default: identity and order columns).
-    Only usable responses' arrays are exploded, inside one projection, so
-    each body is parsed once.  With ``every``, a response without items has a row
-    too, with null slot, and all rows carry the ``outcome`` and ``n_items`` of theirs.
+    The list is a column before the explode, so each body is parsed once however many
+    items it has.  With ``every``, a response without items has a row too, with null slot,
+    and all rows carry the ``outcome`` and ``n_items`` of theirs.
     """
     keep = keep or ["response_id", "run_date", "fetched_at", "position", "category", "page"]
-    parsed = parsed_body(responses)
-    items = list_items(parsed)
-    out = outcome(parsed, items)
-    usable = F.when(out == F.lit(OK), items)
+    judged = _judged(responses)
     if every:
-        rows = responses.select(*keep, out.alias("outcome"), F.size(usable).alias("n_items"),
-                                F.posexplode_outer(usable).alias("slot", "_e"))
-        rows = rows.withColumn("n_items", F.when(F.col("outcome") == OK, F.col("n_items")))
+        sized = judged.select(*keep, "outcome", "_items",
+                              F.when(F.col("outcome") == OK, F.size("_items")).alias("n_items"))
+        rows = sized.select(*keep, "outcome", "n_items", F.posexplode_outer("_items").alias("slot", "_e"))
     else:
-        rows = responses.select(*keep, F.posexplode(usable).alias("slot", "_e"))
+        rows = judged.select(*keep, F.posexplode("_items").alias("slot", "_e"))
     return rows.withColumn("slot", F.col("slot").cast("int"))
 
 

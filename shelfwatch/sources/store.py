@@ -3,9 +3,11 @@
 No table format (Delta, Iceberg) is assumed, and Spark cannot safely
 overwrite a path it is reading.  So:
 
-* a *versioned* table is written to ``<root>/<name>/v=<key>``; readers take
-  the latest version whose write completed (Spark's ``_SUCCESS`` marker), so
-  the previous version stays readable until the new one is complete;
+* a *versioned* table is written to ``<root>/<name>/v=<key>/n=<number>``, a new
+  folder for every write; readers take the newest completed one (Spark's
+  ``_SUCCESS`` marker) of the latest version.  Nothing readable is removed or
+  overwritten, so a write that fails, also one of a version that exists, leaves
+  the table as it was.  Replaced folders stay until someone deletes them;
 * an *appended* table is partitioned (by date, or by batch) and written with
   dynamic partition overwrite, so re-running a date or replaying a batch
   replaces its partitions instead of adding rows twice.  Every partition
@@ -52,25 +54,45 @@ class TableStore:
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
     # -- versioned tables ---------------------------------------------------
+    def _writes(self, name: str) -> list[tuple[int, str, str, str]]:
+        """All writes of a versioned table as (number, key, since, path), in the order they began."""
+        writes = []
+        for version in self._children(self.path(name)):
+            for folder in self._children(f"{self.path(name)}/{version}"):
+                number, _, since = folder.removeprefix("n=").partition(",since=")
+                writes.append((int(number), version[2:], since or version[2:], f"{self.path(name)}/{version}/{folder}"))
+        return sorted(writes)
+
+    def _current(self, name: str) -> dict[str, str]:
+        """Path of every version that holds: its last completed write, unless a later one replaced its period."""
+        current: dict[str, str] = {}
+        for _, key, since, path in self._writes(name):
+            if self.exists(f"{path}/{SUCCESS}"):
+                current = {k: p for k, p in current.items() if not since <= k < key} | {key: path}
+        return current
+
     def versions(self, name: str) -> list[str]:
-        """Keys of the completed versions of a table, in key order."""
-        keys = [c[2:] for c in self._children(self.path(name)) if c.startswith("v=")]
-        done = [k for k in keys if self.exists(f"{self.path(name)}/v={k}/{SUCCESS}")]
-        return sorted(done)
+        """Keys of the versions that hold, in key order."""
+        return sorted(self._current(name))
 
     def latest_version(self, name: str, before: str | None = None) -> str | None:
-        """The newest completed version, or the newest one with a key below ``before``."""
+        """The newest version that holds, or the newest one with a key below ``before``."""
         keys = [k for k in self.versions(name) if before is None or k < before]
         return keys[-1] if keys else None
 
-    def write_version(self, df: DataFrame, name: str, key: str) -> str:
-        """Write ``df`` as version ``key``; rewriting the same key replaces it."""
-        target = f"{self.path(name)}/v={key}"
-        df.write.mode("overwrite").parquet(target)
+    def write_version(self, df: DataFrame, name: str, key: str, since: str | None = None) -> str:
+        """Write ``df`` as version ``key``; it replaces the one of that key once it is complete.
+
+        ``since`` says that versions from that key on are out of date after this write:
+        readers then pass over those before ``key``.  One writer at a time.
+        """
+        number = 1 + max((w[0] for w in self._writes(name)), default=0)
+        target = f"{self.path(name)}/v={key}/n={number:06d}" + (f",since={since}" if since else "")
+        df.write.parquet(target)
         return target
 
     def read_version(self, name: str, key: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(name)}/v={key}")
+        return self.spark.read.parquet(self._current(name)[key])
 
     # -- partition-replaced tables ------------------------------------------
     def write_partitions(self, df: DataFrame, name: str, partition_cols: Sequence[str], covered: DataFrame) -> None:

@@ -36,6 +36,23 @@ def test_triage_outcomes(spark):
                    ("bad_json", None)]
 
 
+def test_only_one_valid_json_value_is_usable(spark):
+    # Made-up bodies: a usable one with text around it that only a lenient reader would accept.
+    page = '{"mods":{"listItems":[]}}'
+    good = [page, f" {page} ", '{"mods":{"listItems":[],"listItems":[]}}']
+    bad = [f'{page},"x":2', f'{page},"end":1}} xyz', f"{page}] junk", f"{page},1", f"{page}, 1] 2", f"{page} {page}", "", " ", ","]
+    rows = [(200, "application/json", body, None) for body in good + bad]
+    got = [r.outcome for r in rs.triage(_responses(spark, rows)).orderBy("response_id").collect()]
+    assert got == ["ok"] * len(good) + ["bad_json"] * len(bad)
+
+
+def test_bodies_are_parsed_below_the_explode(spark):
+    elements = rs.item_elements(_responses(spark, [(200, "application/json", "{}", None)]), every=True)
+    plan = ls.typed_items(elements)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate posexplode", 1)
+    assert "parseJson" not in above and below.count("parseJson") == 1
+
+
 def test_items_cleaned_and_rejected(spark):
     # Made-up list items: one clean, each reject reason once, absent fields.
     items = ('[{"itemId":"1","price":"10","itemSoldCntShow":"1.2K sold","discount":"35% Off",'

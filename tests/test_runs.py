@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import runs
@@ -74,6 +75,12 @@ def test_versioned_writes(spark, scratch):
     assert store.latest_version("watchlist", before="0002") == "0001"
     store.write_version(df, "watchlist", "0002")
     assert store.read_version("watchlist", "0002").count() == 1
+    failing = df.withColumn("category", F.raise_error(F.lit("stopped for the test")).cast("string"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        store.write_version(failing, "watchlist", "0002")
+    assert store.read_version("watchlist", "0002").count() == 1
+    store.write_version(df, "watchlist", "0003", since="0002")
+    assert store.versions("watchlist") == ["0001", "0003"]
 
 
 def test_dedup_and_watchlist_versions(spark, data_root, scratch):
@@ -97,7 +104,7 @@ def _latest(store):
 
 def test_rerun_of_any_single_day_changes_nothing(spark, scratch):
     rows = [(1, day(2), 1, 90.0, 10), (2, day(2), 9, 5.0, 1), (3, day(3), 1, 80.0, 12), (4, day(3), 9, 6.0, 2),
-            (5, day(4), 2, 50.0, 5), (6, day(5), 1, 70.0, 12), (7, day(5), 9, 7.0, 3)]
+            (5, day(4), 2, 50.0, 5), (6, day(5), 1, 70.0, 12), (7, day(5), 9, 7.0, 3), (8, day(4), 10, 8.0, 1)]
     snap, cat = snapshot(spark, rows), catalog(spark, CATALOG_ROWS)
     for insert_new in (False, True):
         store = TableStore(spark, os.path.join(scratch, str(insert_new)))
@@ -109,6 +116,23 @@ def test_rerun_of_any_single_day_changes_nothing(spark, scratch):
             assert _latest(store) == newest
 
 
+def test_rerun_of_an_old_day_writes_one_version(spark, scratch):
+    snap = snapshot(spark, [(n, day(n), 1, 100.0 - n, 10) for n in range(2, 8)])
+    cat, store = catalog(spark, CATALOG_ROWS), TableStore(spark, scratch)
+    for n in range(2, 8):
+        runs.run_change_capture(snap.filter(F.col("date") == day(n)), cat, store)
+    before, newest = len(store._writes("catalog")), _latest(store)
+    runs.run_change_capture(snap.filter(F.col("date") == day(3)), cat, store)
+    assert len(store._writes("catalog")) == before + 1
+    assert _latest(store) == newest
+    # the versions in between are out of date, and days after them still start from the right state
+    assert store.versions("catalog") == ["2024-01-02", "2024-01-07"]
+    corrected = snapshot(spark, [(3, day(3), 1, 55.0, 10)])
+    runs.run_change_capture(corrected, cat, store)
+    again = runs.run_change_capture(snap.filter(F.col("date") == day(4)), cat, store).collect()
+    assert [r.previous_price for r in again] == [55.0]
+
+
 def test_corrected_day_leaves_no_old_rows(spark, scratch):
     cat, store = catalog(spark, CATALOG_ROWS), TableStore(spark, scratch)
     assert runs.run_change_capture(snapshot(spark, [(1, day(2), 1, 90.0, 11)]), cat, store).count() == 1
