@@ -80,6 +80,34 @@ def capture_snapshot(snapshot: DataFrame, catalog: DataFrame, insert_new: bool =
     return out.select(*CHANGE_OUTPUT, "seq", *([batch_col] if batch_col else []))
 
 
+def late_load_corrections(snapshot: DataFrame, catalog: DataFrame, load_day: str = "_load_day") -> DataFrame:
+    """What to add to, withdraw from or correct in a change log because rows were loaded late.
+
+    Daily runs took the rows as they were loaded; the true log takes them by date.  One row per
+    ``seq`` on which the two differ, with its snapshot row's price and counter for the repair
+    (see :func:`apply_corrections`).
+    """
+    rows = snapshot.withColumn(load_day, F.to_date("loaded_at"))
+    true = capture_snapshot(rows, catalog).select("seq", F.struct(*CHANGE_OUTPUT).alias("_true"))
+    logged = capture_snapshot(rows, catalog, batch_col=load_day).select("seq", F.struct(*CHANGE_OUTPUT).alias("_logged"))
+    action = (F.when(F.col("_logged").isNull(), "add").when(F.col("_true").isNull(), "withdraw")
+              .when(~F.col("_true").eqNullSafe(F.col("_logged")), "correct"))
+    both = true.join(logged, "seq", "full").withColumn("action", action).filter("action is not null")
+    seen = F.coalesce("_true", "_logged")
+    return both.select(
+        "seq", seen["itemid"].alias("itemid"), seen["date"].alias("date"), "action",
+        F.col("_true.previous_price"), F.col("_true.previous_sold"),
+        F.col("_logged.previous_price").alias("logged_previous_price"),
+        F.col("_logged.previous_sold").alias("logged_previous_sold"),
+        *[seen[c].alias(c) for c in STATE])
+
+
+def apply_corrections(log: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The change log after :func:`late_load_corrections`; applying them again changes nothing."""
+    right = corrections.filter("action != 'withdraw'").select(*CHANGE_OUTPUT, "seq")
+    return log.select(*CHANGE_OUTPUT, "seq").join(corrections.select("seq"), "seq", "left_anti").unionByName(right)
+
+
 def last_values(changes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per item: price and counter of its last change in ``order`` (as ``_new``)."""
     last = F.max_by(F.struct(*STATE), F.struct(*[F.col(c) for c in order]))

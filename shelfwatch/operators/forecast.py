@@ -159,6 +159,42 @@ def item_outlook(daily: DataFrame, window: int = 5, horizon: int = 5) -> DataFra
         units.alias("_total_units"), (units / F.lit(window)).cast("double").alias("forecast_total"))
 
 
+def forecast_backtest(daily: DataFrame, window: int = 5, horizon: int = 5) -> DataFrame:
+    """Per category, how far item forecasts made on every past day would have been off.
+
+    ``daily`` is the per-item daily series (itemid, category, date, itemsoldcntshow).  As of a
+    day, the last two distinct averages in first-seen order are known from the days up to it,
+    so one ordered pass per item makes all of its forecasts.  A day counts if its average is
+    full and ``horizon`` days follow.  Errors are compared with repeating the day's value.
+    All sums are over integers, ``window`` times the values, and divided last.
+    """
+    history = item_sma_history(daily.filter("category is not null").select("itemid", "category", "date", "itemsoldcntshow"), window)
+    first = F.row_number().over(Window.partitionBy("itemid", "_wsum").orderBy("date")) == 1
+    by_date = Window.partitionBy("itemid").orderBy("date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = by_date.rowsBetween(1, horizon)
+    kept = history.withColumn("_kept", F.when(F.col("_wsum").isNotNull() & first, F.col("_wsum")))
+    pair = F.struct(F.col("_kept").alias("last"), F.coalesce(F.last("_kept", ignorenulls=True).over(earlier), "_kept").alias("prev"))
+    known = (kept.withColumn("_pair", F.when(F.col("_kept").isNotNull(), pair))
+             .withColumn("_pair", F.last("_pair", ignorenulls=True).over(upto))
+             .withColumn("_ahead", F.when(F.count("value").over(ahead) == horizon, F.sum("value").over(ahead)))
+             .filter("_wsum is not null and _ahead is not null"))
+    forecast = forecast_total_units(F.col("_pair.last"), F.col("_pair.prev"), horizon)
+    error = forecast - window * F.col("_ahead")
+    per_item = known.groupBy("category", "itemid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_ahead").alias("actual"), F.sum(error).alias("error"),
+        F.sum(F.abs(error)).alias("abs_error"), F.sum(F.abs(horizon * F.col("value") - F.col("_ahead"))).alias("naive"))
+
+    def mean(total: str, scale: int = 1) -> Column:
+        return F.sum(total).cast("double") / (F.sum("n") * scale)
+
+    return per_item.groupBy("category").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("n").alias("forecasts"), mean("actual").alias("mean_actual"),
+        mean("error", window).alias("mean_error"), mean("abs_error", window).alias("mean_abs_error"),
+        mean("naive").alias("naive_abs_error"))
+
+
 def top_forecast_items(totals: DataFrame, forecasts: DataFrame | None, rank_by: str,
                        k: int = 5) -> DataFrame:
     """Per category, the first ``k`` items by ``rank_by`` whose forecast total is not 0.

@@ -135,13 +135,15 @@ def observed_item_days(changes: DataFrame, catalog: DataFrame,
 def fill_item_days(observed: DataFrame, lo, hi) -> DataFrame:
     """:func:`daily_item_series` on every day from ``lo`` to ``hi``, from :func:`observed_item_days`.
 
+    With ``lo`` None each item's days begin with its first observed one.
+
     Observed days are distributed by item; each then emits itself and the
     days up to the next one (an item's first day also those before it).  The
     result is still distributed by item, so per-item windows and aggregates
     on it need no shuffle of the much larger item-by-day table.
     """
     ordered = Window.partitionBy("itemid").orderBy("date")
-    start = F.when(F.lag("date").over(ordered).isNull(), F.lit(lo).cast("date")).otherwise(F.col("date"))
+    start = F.when(F.lag("date").over(ordered).isNull(), F.coalesce(F.lit(lo).cast("date"), "date")).otherwise(F.col("date"))
     end = F.coalesce(F.date_sub(F.lead("date").over(ordered), 1), F.lit(hi).cast("date"))
     days = (observed.withColumn("_start", start).withColumn("_end", end)
             .withColumn("_day", F.explode(F.sequence("_start", "_end"))))

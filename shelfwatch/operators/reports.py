@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.cleaning import money, money_mean, money_sum
@@ -145,6 +145,51 @@ def category_kpis(facts: DataFrame, recent: DataFrame, legacy_price_change: bool
         (F.col("earlier_price") - recent_price).alias("price_change"))
 
 
+def tracker_history(facts: DataFrame, changes: DataFrame, recent: int = 2) -> DataFrame:
+    """:func:`category_kpis` as it stood on every change date (``as_of``), in one pass.
+
+    Change dates are numbered, and each category gets a row on every one from its first fact
+    on.  As of a date, the recent period is that row and the ``recent`` - 1 before it, and the
+    earlier period all rows before those: two frames of one ordered window per category.
+    """
+    dates = changes.select("date").distinct().withColumn("_n", F.row_number().over(Window.orderBy("date")).cast("int"))
+    last = dates.agg(F.max("_n").alias("_end"))
+    daily = (_categorised(facts).groupBy("date", "category")
+             .agg(F.sum("diff_sales").alias("_units"), F.coalesce(F.sum(money("revenue")), F.lit(0)).alias("_revenue"),
+                  F.sum(money("price")).alias("_price_sum"), F.count("price").alias("_price_n"))
+             .withColumn("_price", F.try_divide(F.col("_price_sum").cast("double"), F.col("_price_n")))
+             .join(F.broadcast(dates), "date").crossJoin(F.broadcast(last)))  # last is a single row
+    figures = ["_units", "_revenue", "_price_sum", "_price_n", "_price"]
+    by_date = Window.partitionBy("category").orderBy("_n")
+    until = F.coalesce(F.lead("_n").over(by_date) - 1, F.col("_end"))
+    every = (daily.withColumn("_until", until).withColumn("_as_of", F.explode(F.sequence("_n", "_until")))
+             .select("category", F.col("_as_of"), *[F.when(F.col("_as_of") == F.col("_n"), F.col(c)).alias(c) for c in figures]))
+
+    by_as_of = Window.partitionBy("category").orderBy("_as_of")
+    total = by_as_of.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = by_as_of.rowsBetween(Window.unboundedPreceding, -recent)
+    late = by_as_of.rowsBetween(1 - recent, 0)
+
+    def change(column: str) -> Column:
+        return change_pct(F.sum(column).over(earlier), F.sum(column).over(late))
+
+    return every.select(
+        "category", F.col("_as_of").alias("_n"),
+        F.sum("_revenue").over(total).cast("double").alias("total_revenue"),
+        F.sum("_units").over(total).alias("total_units"),
+        F.try_divide(F.sum("_price_sum").over(total).cast("double"), F.sum("_price_n").over(total)).alias("avg_price"),
+        change("_units").alias("units_change_pct"), change("_revenue").alias("revenue_change_pct"),
+        (F.avg("_price").over(earlier) - F.avg("_price").over(late)).alias("price_change"),
+    ).join(F.broadcast(dates), "_n").withColumnRenamed("date", "as_of").drop("_n")
+
+
+def daily_report(facts: DataFrame) -> DataFrame:
+    """Units, revenue and mean price per day and category."""
+    return (_categorised(facts).groupBy("date", "category")
+            .agg(F.sum("diff_sales").alias("diff_sales"), F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
+                 money_mean("price").alias("price")))
+
+
 def select_category(df: DataFrame, choice: str, ignore_case: bool = True) -> DataFrame:
     """Rows of one category; with ``ignore_case`` both sides are lower-cased."""
     if ignore_case:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import audits as au
 from shelfwatch.operators import changes as ch
+from shelfwatch.operators import facts as fx
 from shelfwatch.operators import listings as ls
+from shelfwatch.operators import reports as rp
 from shelfwatch.operators import watchlist as wl
 from shelfwatch.plans.tracking import DAILY_CHANGE_COLUMNS, DAILY_RUN_GROUP, DAILY_RUN_WITHIN, daily_changes
 from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS, PRODUCT_CHANGES
@@ -31,6 +33,8 @@ REJECTS = "rejects"
 TRIAGE = "triage"
 WATCHLIST = "watchlist"
 CHANGE_LOG = "change_log"
+CORRECTIONS = "corrections"
+DAILY_REPORT = "daily_report"
 
 DAILY_CHANGES = ("itemid bigint, date date, itemsoldcntshow bigint, price double, previous_price double, "
                  "previous_sold bigint, response_id bigint, slot int, position int, page int, fetched_at timestamp")
@@ -150,6 +154,49 @@ def run_change_capture(snapshot: DataFrame, base_catalog: DataFrame, store: Tabl
     return out
 
 
+def grown_log(change_log: DataFrame, store: TableStore) -> DataFrame:
+    """The stored change log followed by what the daily runs appended.
+
+    ``seq`` becomes a struct that sorts every appended row after all stored ones, in the order
+    of the run; reports compare it, so the rows need no numbers of their own.
+    """
+    run_order = (*DAILY_RUN_GROUP, *DAILY_RUN_WITHIN)
+    added = store.read(CHANGES)
+    types = dict(added.dtypes)
+    stored = F.struct(F.lit(0).alias("appended"), "seq", *[F.lit(None).cast(types[c]).alias(c) for c in run_order])
+    appended = F.struct(F.lit(1).alias("appended"), F.lit(None).cast("bigint").alias("seq"), *run_order)
+    rows = [c for c in CHANGE_COLUMNS if c != "seq"]
+    return (change_log.select(*rows, stored.alias("seq"))
+            .unionByName(added.select(*rows, appended.alias("seq"))))
+
+
+def run_nightly(responses: DataFrame, base_catalog: DataFrame, change_log: DataFrame, store: TableStore) -> DataFrame:
+    """The daily job, then the sales report of the grown change log; returns the report.
+
+    The report is stored by date.  A fact depends on the changes of its own date only, so a
+    night reports anew the dates it ran and those that the stored report lacks (at first all).
+    """
+    run_daily(responses, base_catalog, store)
+    log = grown_log(change_log, store) if store.has(CHANGES) else change_log
+    stale = log.select("date").distinct()
+    if store.has(DAILY_REPORT):
+        days = responses.select(F.col("run_date").alias("date"))
+        stale = stale.join(store.covered(DAILY_REPORT, ["date"]), "date", "left_anti").union(days).distinct()
+    copy = StoredCopy(stale, "stale")  # dates only
+    facts = fx.sales_facts(log.join(F.broadcast(copy.df), "date", "left_semi"), base_catalog, ["category"])
+    store.write_partitions(rp.daily_report(facts), DAILY_REPORT, ["date"], copy.df)
+    copy.drop()
+    return store.read(DAILY_REPORT)
+
+
+def run_late_load_repair(snapshot: DataFrame, catalog: DataFrame, log: DataFrame, store: TableStore, key: str) -> DataFrame:
+    """Correct a change log for rows that were loaded late, as a new version; returns the corrections."""
+    store.write_version(ch.late_load_corrections(snapshot, catalog), CORRECTIONS, key)
+    corrections = store.read_version(CORRECTIONS, key)
+    store.write_version(ch.apply_corrections(log, corrections), CHANGE_LOG, key)
+    return corrections
+
+
 def run_dedup_change_log(change_log: DataFrame, store: TableStore, key: str) -> DataFrame:
     """Write the change log without replayed copies as a new version."""
     store.write_version(au.dedup_change_log(change_log), CHANGE_LOG, key)
@@ -212,3 +259,18 @@ def dedup_change_log(spark: SparkSession, base: str, root: str | None = None) ->
 def apply_watchlist_edits(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The watchlist after all edits, saved as its first version."""
     return run_watchlist_edits(tables.watchlist(spark, base), tables.watchlist_edits(spark, base), _store(spark, root), "0001")
+
+
+def nightly_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Landed responses into snapshot, change log and catalog, and the daily sales report after them."""
+    return run_nightly(tables.page_responses(spark, base), tables.product_catalog(spark, base),
+                       tables.product_changes(spark, base), _store(spark, root)).select(
+        "date", "category", "diff_sales", "revenue", "price")
+
+
+def late_load_corrections(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Corrections to the change log that daily runs made of the snapshot as it was loaded."""
+    snapshot, catalog = tables.listing_snapshot(spark, base), tables.product_catalog(spark, base)
+    log = ch.capture_snapshot(snapshot.withColumn("_load_day", F.to_date("loaded_at")), catalog, batch_col="_load_day")
+    return run_late_load_repair(snapshot, catalog, log, _store(spark, root), "0001").select(
+        "seq", "itemid", "date", "action", "previous_price", "previous_sold", "logged_previous_price", "logged_previous_sold")

@@ -213,3 +213,39 @@ cmp AS (
 SELECT itemid, date, itemsoldcntshow, price, prev_price AS previous_price, prev_sold AS previous_sold,
        response_id, slot
 FROM cmp WHERE price IS DISTINCT FROM prev_price OR itemsoldcntshow IS DISTINCT FROM prev_sold"""
+
+
+NIGHTLY_REFRESH_SQL = f"""
+WITH changes AS ({DAILY_TRACKING_RUN_SQL}),
+grown AS (
+  SELECT date, itemid, itemsoldcntshow, price, previous_sold, 0 AS appended, seq, NULL AS place FROM product_changes
+  UNION ALL
+  SELECT c.date, itemid, itemsoldcntshow, price, previous_sold, 1, 0, (r.position, r.page, r.fetched_at, response_id, slot)
+  FROM changes c JOIN (SELECT DISTINCT response_id, position, page, fetched_at FROM page_responses) r USING (response_id)),
+facts AS (
+  SELECT *, itemsoldcntshow - previous_sold AS sold FROM grown
+  QUALIFY row_number() OVER (PARTITION BY date, itemid ORDER BY appended, seq, place) = 1),
+cat AS (SELECT itemid, arg_min(category, catalog_seq) AS category FROM product_catalog GROUP BY itemid)
+SELECT date, category, sum(sold) AS diff_sales, coalesce(sum(price * sold), 0) AS revenue, avg(price) AS price
+FROM facts JOIN cat USING (itemid) WHERE sold >= 0 AND category IS NOT NULL GROUP BY date, category"""
+
+LATE_LOAD_CORRECTIONS_SQL = """
+WITH seed AS (
+  SELECT itemid, price AS seed_price, itemsoldcntshow AS seed_sold FROM product_catalog
+  QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY catalog_seq) = 1),
+snap AS (SELECT DISTINCT s.*, seed_price, seed_sold FROM listing_snapshot s JOIN seed USING (itemid)),
+compared AS (
+  SELECT seq, itemid, date, price, itemsoldcntshow,
+         CASE WHEN row_number() OVER t = 1 THEN seed_price ELSE lag(price) OVER t END AS tp,
+         CASE WHEN row_number() OVER t = 1 THEN seed_sold ELSE lag(itemsoldcntshow) OVER t END AS ts,
+         CASE WHEN row_number() OVER l = 1 THEN seed_price ELSE lag(price) OVER l END AS lp,
+         CASE WHEN row_number() OVER l = 1 THEN seed_sold ELSE lag(itemsoldcntshow) OVER l END AS ls
+  FROM snap WINDOW t AS (PARTITION BY itemid ORDER BY date, seq),
+                   l AS (PARTITION BY itemid ORDER BY CAST(loaded_at AS DATE), date, seq)),
+judged AS (
+  SELECT *, price IS DISTINCT FROM tp OR itemsoldcntshow IS DISTINCT FROM ts AS is_true,
+         price IS DISTINCT FROM lp OR itemsoldcntshow IS DISTINCT FROM ls AS is_logged FROM compared)
+SELECT seq, itemid, date, CASE WHEN NOT is_logged THEN 'add' WHEN NOT is_true THEN 'withdraw' ELSE 'correct' END AS action,
+       CASE WHEN is_true THEN tp END AS previous_price, CASE WHEN is_true THEN ts END AS previous_sold,
+       CASE WHEN is_logged THEN lp END AS logged_previous_price, CASE WHEN is_logged THEN ls END AS logged_previous_sold
+FROM judged WHERE is_true <> is_logged OR (is_true AND (tp IS DISTINCT FROM lp OR ts IS DISTINCT FROM ls))"""

@@ -106,6 +106,10 @@ class TableStore:
         (rows.hint("rebalance", *partition_cols).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(self.path(name)))
 
+    def covered(self, name: str, partition_cols: Sequence[str]) -> DataFrame:
+        """The partitions that a written table holds, those without rows included."""
+        return self.spark.read.parquet(self.path(name)).where(F.col(BLANK)).select(*partition_cols)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).where(F.col(BLANK).isNull()).drop(BLANK)
 
