@@ -37,6 +37,8 @@ GROUPS = 256
 
 #: How the byte-level vocabulary splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own mark for the end of a text; its id follows those of the rank file.
+SPECIAL_TOKEN = "<|endoftext|>"
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -45,21 +47,27 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     key = str(zlib.crc32(ranks))
     if key not in _ENCODERS:
         pairs = (line.split() for line in ranks.splitlines() if line)
-        _ENCODERS[key] = tiktoken.Encoding(
-            "bytes", pat_str=_SPLIT, mergeable_ranks={b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        merges = {b64decode(a): int(b) for a, b in pairs}
+        _ENCODERS[key] = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=merges,
+                                           special_tokens={SPECIAL_TOKEN: max(merges.values()) + 1})
     return _ENCODERS[key]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text; the special token, where a text holds it, is one id."""
+    return encoding.encode(text, allowed_special="all", disallowed_special=())
+
+
 def _pieces(ranks, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        encoding = encoder(ranks.value)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for part in slices(batches):
             rows, known = [], {}
             for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 text = text or ""
                 if text not in known:
-                    ids = array("I", encode(text))
+                    ids = array("I", token_ids(encoding, text))
                     ids.append(END_OF_TEXT)
                     data, found = memoryview(ids.tobytes()), []
                     start, end = 0, len(ids) % size or size

@@ -5,7 +5,9 @@ import math
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import chat, licenses, packing, warc
@@ -70,8 +72,8 @@ def test_packing_keeps_every_token(spark):
     rng, ranks = random.Random(2), packing.read_ranks()
     rows = list(enumerate(["one two " * rng.randint(1, 110) for _ in range(120)] + [None, "", "<|endoftext|>", "long " * 900]))
     found = packing.pack_documents(docs(spark, rows), ranks, size=256).toPandas()
-    encode = packing.encoder(ranks).encode_ordinary
-    lengths = {i: len(encode(t or "")) + 1 for i, t in rows}
+    encoding = packing.encoder(ranks)
+    lengths = {i: len(packing.token_ids(encoding, t or "")) + 1 for i, t in rows}
     assert found.groupby("doc_id")["length"].sum().to_dict() == lengths
     assert all(found[found.piece > 0]["length"] == 256)
     placed = found.sort_values(["sequence_id", "offset"])
@@ -195,3 +197,14 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     pieces = corpus_pipeline.run(spark, base)
     before = spark.read.parquet(f"{base}/documents.parquet")
     assert 0.6 * before.count() < pieces.select("doc_id").distinct().count() < before.count()
+
+
+def test_token_ids_equal_the_tokenizers(data_root):
+    """Ids are those of the vocabulary's own tokenizer, also where a text holds its special token."""
+    own = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = packing.encoder(packing.read_ranks())
+    texts = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
+    mark = packing.SPECIAL_TOKEN
+    texts += [f"a {mark} b", mark, f"{mark}{mark}", f"x{mark[:-1]} {mark.upper()}", f"\n{mark}\n\n é", "", "  \t ", "don't 12345 ١٢ 漢字 🙂"]
+    for text in texts:
+        assert packing.token_ids(encoding, text or "") == own.encode(text or "", add_special_tokens=False).ids
