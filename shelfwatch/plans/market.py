@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import relisting as rl
 from shelfwatch.operators.facts import first_catalog_row
 from shelfwatch.plans.ingest import _RESPONSES_CTE, page_requests
 from shelfwatch.sources import responses as rs
@@ -62,6 +63,11 @@ def same_product_offers(spark: SparkSession, base: str) -> DataFrame:
             .select("category", F.col("best.itemid").alias("cheapest_itemid"), "best.name", "offers", "min_price", "max_price"))
 
 
+def relisted_items(spark: SparkSession, base: str) -> DataFrame:
+    """Listed items that the catalog lacks, with the catalogued product of the most similar name."""
+    return rl.relisted_items(tables.listing_snapshot(spark, base), tables.product_catalog(spark, base))
+
+
 _FIRST_ITEMS = "(SELECT * FROM product_catalog QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY catalog_seq) = 1)"
 
 PRICE_DROP_EVENTS_SQL = f"""
@@ -92,3 +98,20 @@ WITH items AS (SELECT *, list_sort(list_distinct(list_filter(string_split(lower(
 SELECT category, arg_min(itemid, (price, itemid)) AS cheapest_itemid, arg_min(name, (price, itemid)) AS name,
        count(*) AS offers, min(price) AS min_price, max(price) AS max_price
 FROM items WHERE len(words) > 0 GROUP BY category, words HAVING count(*) >= 2"""
+
+
+_NAME_WORDS = "list_distinct(list_filter(string_split(lower(name), ' '), lambda x: x <> ''))"
+
+RELISTED_ITEMS_SQL = f"""
+WITH old AS (SELECT itemid, name, category, {_NAME_WORDS} AS words FROM {_FIRST_ITEMS} WHERE name IS NOT NULL),
+new AS (
+  SELECT itemid, name, {_NAME_WORDS} AS words
+  FROM (SELECT itemid, arg_min(name, seq) FILTER (name IS NOT NULL) AS name FROM listing_snapshot
+        WHERE itemid NOT IN (SELECT itemid FROM product_catalog) GROUP BY itemid) WHERE name IS NOT NULL),
+pairs AS (
+  SELECT n.itemid, n.name, o.itemid AS matched_itemid, o.name AS matched_name, o.category,
+         len(list_intersect(n.words, o.words)) AS both_, len(n.words) + len(o.words) - len(list_intersect(n.words, o.words)) AS all_
+  FROM new n, old o WHERE len(n.words) > 0 AND len(o.words) > 0)
+SELECT itemid, name, matched_itemid, matched_name, category, both_ / all_ AS similarity, count(*) OVER (PARTITION BY itemid) AS candidates
+FROM pairs WHERE 4 * both_ >= 3 * all_
+QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY both_ / all_ DESC, matched_itemid) = 1"""

@@ -20,7 +20,7 @@ from shelfwatch.operators import listings as ls
 from shelfwatch.operators import reports as rp
 from shelfwatch.operators import watchlist as wl
 from shelfwatch.plans.tracking import DAILY_CHANGE_COLUMNS, DAILY_RUN_GROUP, DAILY_RUN_WITHIN, daily_changes
-from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS, PRODUCT_CHANGES
+from shelfwatch.schemas import CATALOG_COLUMNS, CHANGE_COLUMNS, PRODUCT_CATALOG, PRODUCT_CHANGES
 from shelfwatch.session import StoredCopy, work_dir
 from shelfwatch.sources import responses as rs
 from shelfwatch.sources import tables
@@ -106,12 +106,31 @@ def run_ingest(responses: DataFrame, store: TableStore, legacy_sold: bool = Fals
     return store.read(SNAPSHOT).join(F.broadcast(days.select("date")), "date", "left_semi")
 
 
-def run_daily(responses: DataFrame, base_catalog: DataFrame, store: TableStore) -> DataFrame:
+def _with_new_items(catalog: DataFrame, rows: DataFrame, store: TableStore, order: Sequence[str]) -> DataFrame:
+    """The catalog with a row for every item of ``rows`` that it lacks, from its first sighting.
+
+    New items are numbered after the largest stored catalog_seq; those of a day that is run
+    again keep their numbers.
+    """
+    newest = store.latest_version(CATALOG)
+    known = catalog if newest is None else store.read_version(CATALOG, newest)
+    top = known.agg(F.max("catalog_seq")).first()[0] or 0
+    added = ch.new_catalog_items(rows, catalog, order, top + 1)
+    if newest is not None:
+        kept = known.groupBy("itemid").agg(F.min("catalog_seq").alias("_kept"))
+        added = (added.join(kept, "itemid", "left").withColumn("catalog_seq", F.coalesce("_kept", "catalog_seq"))
+                 .select(*CATALOG_COLUMNS))
+    return catalog.unionByName(added)
+
+
+def run_daily(responses: DataFrame, base_catalog: DataFrame, store: TableStore, insert_new: bool = False) -> DataFrame:
     """The daily job: ingest, diff against the catalog, append changes, new catalog version.
 
     The catalog read is the one from before the first run date, so running a date
     again finds the same changes and replaces them.  A day whose responses were
     corrected can end in another state; run the days after it again as well.
+    With ``insert_new`` items missing from the catalog get a row from their first
+    sighting, so that a tracker can start from an empty catalog.
     """
     rows = run_ingest(responses, store)
     days = responses.select(F.col("run_date").alias("date")).distinct()
@@ -120,7 +139,8 @@ def run_daily(responses: DataFrame, base_catalog: DataFrame, store: TableStore)
         return responses.sparkSession.createDataFrame([], DAILY_CHANGES)
     order = (*DAILY_RUN_GROUP, *DAILY_RUN_WITHIN)
     before = StoredCopy(catalog_before(store, base_catalog, lo, order), "catalog")
-    out = _record(daily_changes(rows, before.df), before.df, days, store, order)
+    catalog = _with_new_items(before.df, rows, store, order) if insert_new else before.df
+    out = _record(daily_changes(rows, before.df, insert_new), catalog, days, store, order)
     before.drop()
     return out
 
@@ -140,15 +160,7 @@ def run_change_capture(snapshot: DataFrame, base_catalog: DataFrame, store: Tabl
     catalog = before.df
     changes = ch.capture_snapshot(snapshot, catalog, insert_new=insert_new).select(*CHANGE_COLUMNS)
     if insert_new:
-        newest = store.latest_version(CATALOG)
-        known = catalog if newest is None else store.read_version(CATALOG, newest)
-        top = known.agg(F.max("catalog_seq")).first()[0] or 0
-        added = ch.new_catalog_items(snapshot, catalog, ["date", "seq"], top + 1)
-        if newest is not None:  # a day run again: its items keep their numbers
-            kept = known.groupBy("itemid").agg(F.min("catalog_seq").alias("_kept"))
-            added = (added.join(kept, "itemid", "left").withColumn("catalog_seq", F.coalesce("_kept", "catalog_seq"))
-                     .select(*CATALOG_COLUMNS))
-        catalog = catalog.unionByName(added)
+        catalog = _with_new_items(catalog, snapshot, store, ("date", "seq"))
     out = _record(changes, catalog, days, store, ("date", "seq")).select(*CHANGE_COLUMNS)
     before.drop()
     return out
@@ -261,6 +273,19 @@ def apply_watchlist_edits(spark: SparkSession, base: str, root: str | None = Non
     return run_watchlist_edits(tables.watchlist(spark, base), tables.watchlist_edits(spark, base), _store(spark, root), "0001")
 
 
+def bootstrap_tracking(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """A new tracker from landed responses alone: its first catalog, with the number of changes per item."""
+    store = _store(spark, root)
+    run_daily(tables.page_responses(spark, base), spark.createDataFrame([], PRODUCT_CATALOG), store, insert_new=True)
+    columns = [c for c in CATALOG_COLUMNS if c != "catalog_seq"]
+    key = store.latest_version(CATALOG)
+    if key is None:
+        return spark.createDataFrame([], PRODUCT_CATALOG).select(*columns, F.lit(0).cast("bigint").alias("changes"))
+    counts = store.read(CHANGES).groupBy("itemid").agg(F.count(F.lit(1)).alias("changes"))
+    return (store.read_version(CATALOG, key).join(counts, "itemid", "left")
+            .select(*columns, F.coalesce("changes", F.lit(0)).alias("changes")))
+
+
 def nightly_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Landed responses into snapshot, change log and catalog, and the daily sales report after them."""
     return run_nightly(tables.page_responses(spark, base), tables.product_catalog(spark, base),

@@ -67,12 +67,12 @@ DAILY_CHANGE_COLUMNS = ["itemid", "date", "itemsoldcntshow", "price", "previous_
                         "previous_sold", "response_id", "slot"]
 
 
-def daily_changes(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def daily_changes(rows: DataFrame, catalog: DataFrame, insert_new: bool = False) -> DataFrame:
     """Changes of typed rows in (date, position, page, fetched_at, response_id, slot) order.
 
     The order columns are kept next to the change columns.
     """
-    out = ch.capture(rows, catalog, DAILY_RUN_GROUP, DAILY_RUN_WITHIN)
+    out = ch.capture(rows, catalog, DAILY_RUN_GROUP, DAILY_RUN_WITHIN, insert_new)
     return out.select(*DAILY_CHANGE_COLUMNS, "position", "page", "fetched_at")
 
 
@@ -249,3 +249,15 @@ SELECT seq, itemid, date, CASE WHEN NOT is_logged THEN 'add' WHEN NOT is_true TH
        CASE WHEN is_true THEN tp END AS previous_price, CASE WHEN is_true THEN ts END AS previous_sold,
        CASE WHEN is_logged THEN lp END AS logged_previous_price, CASE WHEN is_logged THEN ls END AS logged_previous_sold
 FROM judged WHERE is_true <> is_logged OR (is_true AND (tp IS DISTINCT FROM lp OR ts IS DISTINCT FROM ls))"""
+
+BOOTSTRAP_TRACKING_SQL = _RESPONSES_CTE + """,
+ordered AS (
+  SELECT *, row_number() OVER w AS rn, lag(price_v) OVER w AS lag_price, lag(sold_out) OVER w AS lag_sold,
+         row_number() OVER (PARTITION BY itemid_v ORDER BY date DESC, position DESC, page DESC, fetched_at DESC, response_id DESC, slot DESC) AS back
+  FROM typed WHERE reason IS NULL
+  WINDOW w AS (PARTITION BY itemid_v ORDER BY date, position, page, fetched_at, response_id, slot))
+SELECT f.itemid_v AS itemid, f.category, f.name, l.price_v AS price, l.sold_out AS itemsoldcntshow, f.instock, f.discount_out AS discount,
+       f.rating_out AS ratingscore, f.review_out AS review, f.date, c.changes
+FROM ordered f JOIN ordered l ON l.itemid_v = f.itemid_v AND f.rn = 1 AND l.back = 1
+JOIN (SELECT itemid_v, count(*) FILTER (rn > 1 AND (price_v IS DISTINCT FROM lag_price OR sold_out IS DISTINCT FROM lag_sold)) AS changes
+      FROM ordered GROUP BY itemid_v) c ON c.itemid_v = f.itemid_v"""
