@@ -37,14 +37,18 @@ def uncatalogued_snapshot_items(snapshot: DataFrame, catalog: DataFrame) -> Data
 
 
 def snapshot_item_repeats(snapshot: DataFrame) -> DataFrame:
-    """Items listed more than once on the same crawl day."""
-    return (snapshot.groupBy("date", "itemid")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("seq").alias("distinct_rows"),
+    """Items listed more than once on the same crawl day.
+
+    A plain count, combined before it is shuffled, finds these item-days; the distinct counts,
+    for which every row is multiplied, see only their rows.
+    """
+    repeated = (snapshot.groupBy("date", "itemid").agg(F.count(F.lit(1)).alias("rows"))
+                .filter(F.col("rows") > 1))
+    return (snapshot.join(repeated, ["date", "itemid"]).groupBy("date", "itemid", "rows")
+            .agg(F.count_distinct("seq").alias("distinct_rows"),
                  F.count_distinct("category").alias("categories"),
                  F.count_distinct("price").alias("prices"),
-                 F.count_distinct("itemsoldcntshow").alias("counters"))
-            .filter(F.col("rows") > 1))
+                 F.count_distinct("itemsoldcntshow").alias("counters")))
 
 
 def dedup_change_log(changes: DataFrame) -> DataFrame:

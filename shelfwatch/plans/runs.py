@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,13 +96,15 @@ def run_ingest(responses: DataFrame, store: TableStore, legacy_sold: bool = Fals
     keep = ["response_id", "run_date", "fetched_at", "position", "category", "page"]
     items = rs.item_elements(responses, keep, every=True)
     copy = StoredCopy(ls.typed_items(items, legacy_sold=legacy_sold).drop("_e"), "items")
-    days = responses.select("run_date", F.col("run_date").alias("date")).distinct()
+    dates = StoredCopy(responses.select("run_date", F.col("run_date").alias("date")).distinct(), "dates")
+    days = dates.df
     first = copy.df.filter(F.coalesce("slot", F.lit(0)) == 0)
-    store.write_partitions(first.select(*keep, "outcome", "n_items"), TRIAGE, ["run_date"], days)
     typed = copy.df.filter("slot is not null")
-    store.write_partitions(ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at"),
-                           SNAPSHOT, ["date"], days)
-    store.write_partitions(ls.rejects(typed), REJECTS, ["date"], days)
+    listed = ls.listings(typed).select(*ls.LISTING_COLUMNS, "position", "page", "fetched_at")
+    writes = [(first.select(*keep, "outcome", "n_items"), TRIAGE, ["run_date"]), (listed, SNAPSHOT, ["date"]),
+              (ls.rejects(typed), REJECTS, ["date"])]
+    with ThreadPool(len(writes)) as pool:  # three tables from one copy: Spark runs the writes side by side
+        pool.starmap(lambda df, name, by: store.write_partitions(df, name, by, days), writes)
     copy.drop()
     return store.read(SNAPSHOT).join(F.broadcast(days.select("date")), "date", "left_semi")
 
