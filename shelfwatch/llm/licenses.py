@@ -3,7 +3,9 @@
 All windows of a text's words are joined by hash to the places where they stand in known
 notices.  Words of a text that follow a notice keep the same offset to it, a diagonal;
 matches are counted by diagonal, diagonals next to each other are merged to allow for
-missing or added words, and a span counts if it covers enough of the notice.
+missing or added words, and a span counts if it covers enough of the notice.  Notices that
+resemble each other match the same words; each word goes to the one that is matched most, and
+a span stays if it keeps half of its words.
 Short phrases that name a licence by themselves are looked for at every word.
 """
 
@@ -22,18 +24,37 @@ MIN_SHARE = 0.6
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_GNU = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+        "the Free Software Foundation, either version {2} of the License, or (at your option) any later version")
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met")
+
 #: Public licence notices by the label they carry.
 NOTICES = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "gpl-2.0": [_GNU.format("program", "General Public License", "2")],
+    "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                _GNU.format("program", "General Public License", "3")],
+    "lgpl-2.1": [_GNU.format("library", "Lesser General Public License", "2.1")],
+    "lgpl-3.0": [_GNU.format("program", "Lesser General Public License", "3")],
+    "agpl-3.0": [_GNU.format("program", "Affero General Public License", "3")],
     "mit": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "bsd": [_BSD],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "cc-by-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0"],
+    "epl-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "bsl-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "cc-by-4.0": [_CC.format("Attribution")],
+    "cc-by-sa-4.0": [_CC.format("Attribution-ShareAlike"), "Licensed under CC BY-SA 4.0"],
+    "cc-by-nd-4.0": [_CC.format("Attribution-NoDerivatives"), "Licensed under CC BY-ND 4.0"],
+    "cc-by-nc-4.0": [_CC.format("Attribution-NonCommercial"), "Licensed under CC BY-NC 4.0"],
+    "cc-by-nc-sa-4.0": [_CC.format("Attribution-NonCommercial-ShareAlike"), "Licensed under CC BY-NC-SA 4.0"],
+    "cc-by-nc-nd-4.0": [_CC.format("Attribution-NonCommercial-NoDerivatives"), "Licensed under CC BY-NC-ND 4.0"],
 }
 
 
@@ -84,8 +105,14 @@ def license_scan(docs: DataFrame) -> DataFrame:
     by_diagonal = Window.partitionBy(*notice).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > SLACK, F.lit(True))
     spans = (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(by_diagonal))
-             .groupBy(*notice, "windows", "span").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"))
+             .withColumn("at", F.transform("places", lambda place: place + F.col("diagonal")))
+             .groupBy(*notice, "windows", "span").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
+                                                      F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"))
              .withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= MIN_SHARE))
+    claim = F.struct("n", "share", "label", "notice", "span", F.size("at").alias("words"))
+    spans = (spans.select(*key, claim.alias("claim"), F.explode("at").alias("position"))
+             .groupBy(*key, "position").agg(F.max("claim").alias("claim")).groupBy(*key, "claim").agg(F.count("*").alias("won"))
+             .where("2 * won >= claim.words").select(*key, "claim.label", "claim.share"))
     phrases = rows.where("phrase is not null").select(*key, F.col("position").cast("long"), F.col("phrase").alias("base"))
     marks = phrases.distinct().select("*", F.lit(None).cast("string").alias("label"), F.lit(1.0).alias("share")).union(
         spans.select(*key, F.lit(None).cast("long"), F.lit(None).cast("string"), "label", "share"))

@@ -211,11 +211,12 @@ def sanitised(docs: DataFrame) -> DataFrame:
     All rows and columns stay.  Only texts with something to mask have a row on the joined
     side, which Spark broadcasts if it is small and shuffles if not.
     """
-    masks = StoredCopy(personal_spans(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")), "masks")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_key"))
+    masks = StoredCopy(personal_spans(docs).where(F.size("spans") > 0), "masks")
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("held"))  # no column name can clash
+    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc_id")) & (F.xxhash64("held") == F.col("text_key"))
     mask = F.arrow_udf(_masked, "string")
-    return docs.join(masks.df, same, "left").withColumn("text", mask(F.col("text").cast("string"), F.col("_spans"))).select(docs.columns)
+    return rows.join(masks.df, same, "left").withColumn("clean", mask("held", "spans")).select(
+        *((F.col("clean") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:

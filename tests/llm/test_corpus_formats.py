@@ -112,6 +112,32 @@ def test_licences(spark):
     assert (found[2].n_words, found[2].n_base, found[2].first_word, found[2].last_word) == (6, 2, 0, 3)
 
 
+def test_licences_that_resemble_each_other(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    rows = {"cc-by-sa-4.0": creative.format("Attribution-ShareAlike"), "cc-by-4.0": creative.format("Attribution"),
+            "cc-by-nc-sa-4.0": creative.format("Attribution-NonCommercial-ShareAlike"),
+            "gpl,gpl-3.0": gnu.format("General Public License", 3), "gpl,gpl-2.0": gnu.format("General Public License", 2),
+            "agpl-3.0,gpl": gnu.format("Affero General Public License", 3),
+            "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+                   "provided that the above\ncopyright notice and this permission notice appear in all copies.",
+            "unlicense": "This is free and unencumbered software released into the public domain.",
+            "cc-by-4.0,cc-by-sa-4.0": creative.format("Attribution") + " Parts differ. " + creative.format("Attribution-ShareAlike")}
+    found = licenses.license_scan(docs(spark, list(enumerate(rows.values())))).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(rows))
+    assert licenses.license_scan(docs(spark, [])).count() == 0
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "write to a.b@mail.example.com", 5, "k", 7, 8), (None, None, 1, None, 2, 3)],  # made-up address
+                                 "doc_id long, text string, _id int, _key string, spans int, text_key int")
+    found = sanitised(rows).orderBy("_id").collect()
+    assert sanitised(rows).columns == rows.columns
+    assert [tuple(r)[2:] for r in found] == [(1, None, 2, 3), (5, "k", 7, 8)]
+    assert found[0].text is None and found[1].text == "write to [email]"
+
+
 def test_benchmark_leaks(spark):
     asked = "A baker sells 12 loaves at 3 dollars each and then buys 5 kg of flour. How much money is left after 12 loaves"
     changed = asked.replace("12", "40").replace("3 dollars", "7 euros")
