@@ -218,4 +218,4 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(table_path(base, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = train_languages(docs.where(~held_out))
-    return language_spans(docs, model).withColumn("held_out", held_out)
+    return language_spans(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")

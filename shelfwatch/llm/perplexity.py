@@ -316,4 +316,5 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality rules over the ``documents`` table."""
-    return quality_rules(spark.read.parquet(table_path(base, "documents")))
+    found = quality_rules(spark.read.parquet(table_path(base, "documents")))
+    return found.select("doc_id", *COUNTS, "base_failed", "kept", "log_perplexity", "lower", "upper")
