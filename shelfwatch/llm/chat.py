@@ -28,42 +28,53 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
+def _above(nodes: DataFrame) -> list[StoredCopy]:
+    """Per step k, each message's ancestor 2**k messages up and the sum of scores on the way there.
+
+    Columns: tree_id, message_id, above (null: the way ended), score, n (messages on the way)
+    and ``rooted`` (it ended at a root).  The last step covers the longest thread.
+    """
+    total = nodes.count()
+    steps = [StoredCopy(nodes.select("tree_id", "message_id", F.col("parent_id").alias("above"), "score",
+                                     F.lit(1).cast("long").alias("n"), F.col("parent_id").isNull().alias("rooted")), "above")]
+    while 1 << (len(steps) - 1) <= total:
+        last = steps[-1].df
+        going = last.where("above is not null")
+        if going.isEmpty():
+            break
+        further = last.select("tree_id", F.col("message_id").alias("above"), F.struct("above", "score", "n", "rooted").alias("next"))
+        longer = going.join(further, ["tree_id", "above"], "left").select(
+            "tree_id", "message_id", F.col("next.above").alias("above"),
+            (F.col("score") + F.coalesce("next.score", F.lit(0.0))).alias("score"),
+            (F.col("n") + F.coalesce("next.n", F.lit(0))).alias("n"), F.coalesce("next.rooted", F.lit(False)).alias("rooted"))
+        steps.append(StoredCopy(last.where("above is null").select(longer.columns).union(longer), "above"))
+    return steps
+
+
 def reply_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """The best root-to-leaf paths of each tree: tree_id, path, position, message_id.
 
     ``messages``: tree_id, message_id, parent_id (null: a root) and score (null: 0); a message
     is named once in its tree.  ``path`` ranks a tree's leaves from 1 by the mean score of their
     path, ties by the leaf's id; ``position`` counts from the root.  Messages under a missing
-    parent or in a circle hang from no root and are on no path.
+    parent or in a circle hang from no root and are on no path.  Leaves are ranked first, and
+    only the chosen paths are listed.
     """
     nodes = StoredCopy(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
-    total = nodes.df.count()
-    jumps = [nodes.df.where("parent_id is not null").select("tree_id", "message_id", F.col("parent_id").alias("above"))]
+    steps = _above(nodes.df)
+    answered = nodes.df.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id"))
+    order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("n")), "message_id")
+    best = (steps[-1].df.where("rooted").join(answered, ["tree_id", "message_id"], "left_anti")
+            .withColumn("path", F.row_number().over(order)).where(F.col("path") <= paths_per_tree))
+    members = best.select("tree_id", "path", "message_id", (F.col("n") - 1).alias("position"))
     copies = []
-    while 1 << len(jumps) <= total:
-        further = jumps[-1].select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"))
-        copies.append(StoredCopy(jumps[-1].join(further, ["tree_id", "above"])
-                                 .select("tree_id", "message_id", F.col("next").alias("above")), "jump"))
-        if copies[-1].df.isEmpty():
-            break
-        jumps.append(copies[-1].df)
-    answered = jumps[0].select("tree_id", F.col("above").alias("message_id"))
-    members = nodes.df.join(answered, ["tree_id", "message_id"], "left_anti").select(
-        "tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("height"))
-    for k in reversed(range(len(jumps))):
-        higher = members.join(jumps[k], ["tree_id", "message_id"]).select(
-            "tree_id", "leaf", F.col("above").alias("message_id"), (F.col("height") + (1 << k)).alias("height"))
+    for k in reversed(range(len(steps) - 1)):
+        jump = steps[k].df.where("above is not null").select("tree_id", "message_id", "above")
+        higher = members.join(jump, ["tree_id", "message_id"]).select(
+            "tree_id", "path", F.col("above").alias("message_id"), (F.col("position") - (1 << k)).alias("position"))
         copies.append(StoredCopy(members.union(higher), "members"))
         members = copies[-1].df
-    paths = StoredCopy(members.join(nodes.df, ["tree_id", "message_id"]), "paths")
-    leaves = paths.df.groupBy("tree_id", "leaf").agg(
-        F.avg("score").alias("score"), F.max("height").alias("top"),
-        F.max(F.col("parent_id").isNull()).alias("rooted")).where("rooted")
-    order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
-    best = leaves.withColumn("path", F.row_number().over(order)).where(F.col("path") <= paths_per_tree)
-    out = paths.df.drop("score").join(best, ["tree_id", "leaf"]).select(
-        "tree_id", "path", (F.col("top") - F.col("height")).alias("position"), "message_id")
-    return settled(out, nodes, paths, *copies)
+    return settled(members.select("tree_id", "path", "position", "message_id"), nodes, *steps, *copies)
 
 
 def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
@@ -75,30 +86,44 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
     body = escaped(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
-    turns = messages.select("tree_id", "message_id", F.struct(
-        F.concat(head, body, F.lit(END)).alias("turn"), F.length(head).alias("head"), F.length(body).alias("body"),
-        (role == LEARNT_ROLE).alias("learnt")).alias("turn"))
-    held = paths.join(turns, ["tree_id", "message_id"]).groupBy("tree_id", "path").agg(
-        F.array_sort(F.collect_list(F.struct("position", "turn"))).alias("turns"))
-    ranges = F.expr("""aggregate(turns,
-        named_struct('at', 0L, 'loss', cast(array() as array<struct<start: bigint, length: bigint>>)),
-        (s, t) -> named_struct('at', s.at + length(t.turn.turn), 'loss', if(t.turn.learnt,
-            array_append(s.loss, named_struct('start', s.at + t.turn.head, 'length', cast(t.turn.body as bigint))), s.loss)),
-        s -> s.loss)""")
-    return held.select("tree_id", "path", F.array_join(F.expr("transform(turns, t -> t.turn.turn)"), "").alias("formatted"),
-                       ranges.alias("loss"))
+    turns = messages.select("tree_id", "message_id", F.concat(head, body, F.lit(END)).alias("turn"),
+                            F.length(head).alias("head"), F.length(body).cast("long").alias("body"), (role == LEARNT_ROLE).alias("learnt"))
+    before = Window.partitionBy("tree_id", "path").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0)) + F.col("head")
+    return (paths.join(turns, ["tree_id", "message_id"]).withColumn("start", start).groupBy("tree_id", "path").agg(
+        F.array_sort(F.collect_list(F.struct("position", "turn"))).alias("turns"),
+        F.array_sort(F.collect_list(F.when(F.col("learnt"), F.struct("start", F.col("body").alias("length"))))).alias("loss"))
+        .select("tree_id", "path", F.array_join("turns.turn", "").alias("formatted"), "loss"))
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Back from ``formatted`` and ``loss``: turns (role, text) and the texts under the loss mask."""
-    turn = lambda t: F.substring(t, F.lit(len(START) + 1), F.length(t))
-    cut = lambda t: F.struct(
-        F.url_decode(F.substring_index(turn(t), "\n", 1)).alias("role"),
-        unescaped(F.substring(turn(t), F.position(F.lit("\n"), turn(t)) + 1, F.length(t))).alias("text"))
+    """Back from ``formatted`` and ``loss``, per tree_id and path: turns (role, text), the texts under the loss mask
+    as ``learnt``, and ``formatted_chars``.
+
+    A turn has one range of the mask at most.  Turns and ranges are put in the order of their
+    places, so each range is cut from its own turn and long conversations take linear time.
+    """
     parts = F.split("formatted", r"<\|im_end\|>\n")
-    learnt = F.transform("loss", lambda s: unescaped(
-        F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int"))))
-    return formatted.select("*", F.transform(F.slice(parts, 1, F.size(parts) - 1), cut).alias("turns"), learnt.alias("learnt"))
+    turns = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda t, i: F.struct(
+        i.cast("long").alias("turn"), t.alias("held"), F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("length")))
+    ranges = F.transform("loss", lambda s: F.struct(
+        F.lit(None).cast("long").alias("turn"), F.lit(None).cast("string").alias("held"), s["start"].alias("start"), s["length"].alias("length")))
+    rows = formatted.select("tree_id", "path", F.explode(F.concat(turns, ranges)).alias("part")).select("tree_id", "path", "part.*")
+    own = Window.partitionBy("tree_id", "path")
+    before = own.orderBy(F.asc_nulls_last("turn")).rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.sum(F.length("held") + len(END)).over(before), F.lit(0))
+    placed = rows.withColumn("at", F.coalesce("start", begin))
+    following = lambda c: F.lead(c).over(own.orderBy("at"))
+    masked = placed.select("*", following("start").alias("from"), following("length").alias("chars")).where("turn is not null")
+    text = F.substring("held", F.position(F.lit("\n"), "held") + 1, F.length("held"))
+    role = F.url_decode(F.substring(F.substring_index("held", "\n", 1), F.lit(len(START) + 1), F.length("held")))
+    learnt = F.substring("held", (F.col("from") - F.col("at") + 1).cast("int"), F.col("chars").cast("int"))
+    cut = masked.select("tree_id", "path", F.struct(
+        "turn", role.alias("role"), unescaped(text).alias("text"), unescaped(learnt).alias("learnt"),
+        (F.length("held") + len(END)).alias("chars")).alias("cut"))
+    return cut.groupBy("tree_id", "path").agg(F.array_sort(F.collect_list("cut")).alias("cut"), F.sum("cut.chars").alias("formatted_chars")).select(
+        "tree_id", "path", "formatted_chars", F.transform("cut", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
+        F.array_compact("cut.learnt").alias("learnt"))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -122,4 +147,4 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return settled(read.select(
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), digest(whole).alias("turns_sha256"),
         F.length(learnt).cast("long").alias("loss_chars"), digest(learnt).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars")), messages)
+        "formatted_chars"), messages)

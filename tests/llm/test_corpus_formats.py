@@ -68,6 +68,29 @@ def test_conversations_read_back(spark, text):
     assert (row.loss_chars, row.loss_sha256) == (len(text), hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_long_conversations_match_a_plain_version(spark):
+    """Made-up conversations, one of 3,000 turns, with repeated rows, null and empty texts; none gives none."""
+    rng, rows = random.Random(5), []
+    for conv, n in ((1, 3000), (2, 1), (3, 7)):
+        rows += [(conv, i, rng.choice(["user", "assistant"]), rng.choice([None, "", "é<|x", "a\nb", f"text {i} 🙂"])) for i in range(n)]
+    rows.append((3, 6, *rows[-1][2:]))
+    schema = "conv_id long, turn long, role string, text string"
+    found = {r.conv_id: r for r in chat.chat_digests(spark.createDataFrame(rows, schema)).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv in (1, 2, 3):
+        own = [(role, text or "") for c, _, role, text in rows if c == conv]
+        learnt = "".join(text for role, text in own if role == "assistant")
+        row = found.pop(conv)
+        assert (row.n_turns, row.turns_sha256) == (len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)))
+        assert (row.loss_chars, row.loss_sha256) == (len(learnt), digest(learnt))
+        assert row.formatted_chars == sum(len(f"<|im_start|>{role}\n{chat_text(text)}<|im_end|>\n") for role, text in own)
+    assert not found and chat.chat_digests(spark.createDataFrame([], schema)).count() == 0
+
+
+def chat_text(text):
+    return text.replace("\\", "\\\\").replace("<|", "<\\|")
+
+
 def test_packing_keeps_every_token(spark):
     rng, ranks = random.Random(2), packing.read_ranks()
     rows = list(enumerate(["one two " * rng.randint(1, 110) for _ in range(120)] + [None, "", "<|endoftext|>", "long " * 900]))
