@@ -1,9 +1,9 @@
 """Find personal data, and the words that give it away.
 
 Addresses, numbers and the like are found by their form.  The corpus then tells which words
-reveal them: a word that stands near one address in several different contexts, and hardly
-anywhere else, carries as much as the address itself.  Such words are removed, and
-words that narrow a value down less are generalised.
+reveal them: a word that stands near one address in several different contexts, and is hardly
+used in texts without that address, carries as much as the address itself.  Such words are
+removed, and words that narrow a value down less are generalised.
 """
 
 from __future__ import annotations
@@ -26,10 +26,9 @@ KINDS = ("email", "ip", "card", "phone", "revealing", "hinting")
 NEARBY = 4
 #: Differently worded contexts in which a word must stand with the same value.
 MIN_CONTEXTS = 3
-#: Share of a word's uses that lie next to one value: from here on it is removed, or generalised.
+#: Share of the texts with a word that also hold one value: from here on it is removed, or generalised.
 REMOVE_SHARE = 0.5
 GENERALISE_SHARE = 0.2
-_SLOT_BITS = 20
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -106,44 +105,80 @@ def hash_text(text: str) -> int:
     return int(Words(pa.array([text]), between=np.zeros(256, bool)).hashes().view(np.int64)[0])
 
 
-def _slot(terms: np.ndarray) -> np.ndarray:
-    return (mix(terms.view(np.uint64)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+class TermFilter:
+    """Tells which words may be in a set of terms; of all other words it lets about one in eight pass at most.
 
+    One bit per slot, eight to sixteen slots per term and 32 MB at most; beyond 30 million terms
+    more words pass, so those who use it still join with the terms themselves.
+    """
+
+    def __init__(self, terms: DataFrame):
+        count = terms.count()
+        self.slots = 1 << min(max(8 * count, 1 << 16).bit_length(), 28)
+        slot = F.col("term").bitwiseAND(F.lit(self.slots - 1)) + 1
+        parts = terms.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+        self.bits = np.zeros(self.slots >> 3, np.uint8)
+        for part, bits in parts:
+            self.bits[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+        self.empty = not count
 
-def _slot_filter(terms: DataFrame):
-    """A broadcast table of 2**20 slots that tells which words may be in ``terms`` (term), at any size of it."""
+    def may_hold(self, terms: np.ndarray) -> np.ndarray:
+        slot = terms & (self.slots - 1)
+        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(batch.column("term").to_numpy())))], ["slot"])
 
-    out = np.zeros(1 << _SLOT_BITS, bool)
-    out[terms.select("term").mapInArrow(slots, "slot long").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    return terms.sparkSession.sparkContext.broadcast(out)
+def _term_filter(terms: DataFrame):
+    return terms.sparkSession.sparkContext.broadcast(TermFilter(terms))
 
 
-def _uses(wanted):
-    """How often each word that may be wanted occurs."""
+def _texts_with(wanted):
+    """In how many texts each word that may be wanted occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if wanted.value.any():
+        if not wanted.value.empty:
             for part in slices(batches):
-                terms = Words(part.column("text"), lower=True, between=NO_LETTER).hashes().view(np.int64)
-                found, n = np.unique(terms[wanted.value[_slot(terms)]], return_counts=True)
+                own, terms = _held(part, wanted.value)
+                found, n = np.unique(terms, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["term", "n"])
 
     return run
 
 
+def _terms_of(wanted):
+    """The texts in which each word that may be wanted occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not wanted.value.empty:
+            for part in slices(batches):
+                own, terms = _held(part, wanted.value)
+                yield pa.RecordBatch.from_arrays([part.column("text_key").take(pa.array(own)), pa.array(terms)], ["text_key", "term"])
+
+    return run
+
+
+def _held(part: pa.RecordBatch, wanted: TermFilter) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words of each text that may be wanted: the text's place in the slice, and the word."""
+    words = Words(part.column("text"), lower=True, between=NO_LETTER)
+    terms = words.hashes().view(np.int64)
+    at = np.flatnonzero(wanted.may_hold(terms))
+    own, terms = words.doc[at], terms[at]
+    order = np.lexsort((terms, own))
+    own, terms = own[order], terms[order]
+    first = np.ones(len(own), bool)
+    first[1:] = (own[1:] != own[:-1]) | (terms[1:] != terms[:-1])
+    return own[first], terms[first]
+
+
 def _places(wanted):
     """Where the words that may be wanted stand, in code points."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if wanted.value.any():
+        if not wanted.value.empty:
             for part in slices(batches):
                 words = Words(part.column("text"), lower=True, between=NO_LETTER)
                 terms = words.hashes().view(np.int64)
-                at = np.flatnonzero(wanted.value[_slot(terms)])
+                at = np.flatnonzero(wanted.value.may_hold(terms))
                 points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
                 begin = points[words.offsets[words.doc[at]]]
                 keys = [part.column(c).take(pa.array(words.doc[at])) for c in ("doc_id", "text_key")]
@@ -158,17 +193,27 @@ def _places(wanted):
 def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Words that reveal a value: term and the kind of span they become.
 
-    ``found`` has the ``contexts`` of values; copies of a context count as one wording.
+    ``found`` has the ``contexts`` of values; copies of a context count as one wording.  A word is
+    looked into if it stands near the value in enough wordings.  What counts then is the share
+    of the texts with the word that hold the value too, anywhere and however often.  Only
+    values found in enough texts can reach that share, which leaves out common words early.
     """
-    near = found.select(F.explode("contexts").alias("c")).select("c.*")
-    pairs = StoredCopy(near.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
-                       .groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-                       .where(F.col("contexts") >= MIN_CONTEXTS), "pairs")
-    uses = texts.mapInArrow(_uses(_slot_filter(pairs.df)), "term long, n long").groupBy("term").agg(F.sum("n").alias("uses"))
-    share = F.max(F.col("together") / F.col("uses"))
+    near = found.select("text_key", F.explode("contexts").alias("c")).select("text_key", "c.*")
+    holders = StoredCopy(near.select("text_key", "value").distinct(), "holders")
+    copies = found.groupBy("text_key").agg(F.count("*").alias("copies"))
+    values = holders.df.join(copies, "text_key").groupBy("value").agg(F.sum("copies").alias("held"))
+    pairs = StoredCopy(near.select("value", "term", "context").distinct().groupBy("value", "term").count()
+                       .where(F.col("count") >= MIN_CONTEXTS).select("value", "term").join(values, "value"), "pairs")
+    uses = texts.mapInArrow(_texts_with(_term_filter(pairs.df.select("term").distinct())), "term long, n long")
+    likely = StoredCopy(pairs.df.join(uses.groupBy("term").agg(F.sum("n").alias("uses")), "term")
+                        .where(F.col("held") >= GENERALISE_SHARE * F.col("uses")).select("value", "term", "uses"), "likely")
+    places = texts.mapInArrow(_terms_of(_term_filter(likely.df.select("term").distinct())), "text_key long, term long")
+    both = (places.groupBy("text_key", "term").agg(F.count("*").alias("n")).join(likely.df, "term")
+            .join(holders.df, ["text_key", "value"], "left_semi")
+            .groupBy("term", "value").agg((F.sum("n") / F.first("uses")).alias("share")))
     kind = F.when(F.col("share") >= REMOVE_SHARE, 4).otherwise(5)
-    return settled(pairs.df.join(uses, "term").groupBy("term").agg(share.alias("share"))
-                   .where(F.col("share") >= GENERALISE_SHARE).select("term", kind.alias("kind")), pairs)
+    return settled(both.groupBy("term").agg(F.max("share").alias("share"))
+                   .where(F.col("share") >= GENERALISE_SHARE).select("term", kind.alias("kind")), holders, pairs, likely)
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -182,7 +227,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         _find, f"doc_id long, text_key long, spans {_SPAN_TYPE}, "
                "contexts array<struct<value: long, context: long, term: long>>"), "personal")
     terms = revealing_terms(found.df, texts)
-    places = texts.mapInArrow(_places(_slot_filter(terms)), "doc_id long, text_key long, term long, start int, end int")
+    places = texts.mapInArrow(_places(_term_filter(terms)), "doc_id long, text_key long, term long, start int, end int")
     more = places.join(terms, "term").groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("more"))
     more = more.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})

@@ -4,7 +4,9 @@ import hashlib
 import math
 import os
 import random
+import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import tokenizers
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import chat, licenses, packing, warc
 from shelfwatch.llm.decontamination import contaminated_documents
-from shelfwatch.llm.private_terms import find_personal, personal_spans, sanitised
+from shelfwatch.llm.private_terms import TermFilter, find_personal, personal_spans, sanitised
 
 
 def docs(spark, rows):
@@ -214,6 +216,44 @@ def test_revealing_words(spark):
     assert clean[0].text == "old friend  wrote from [email] today" and clean[0].position == 1
 
 
+def test_names_used_often_away_from_the_address(spark):
+    """Made-up letters: one name fills texts with one address, another name is common in other texts too."""
+    openings = ["old friend {} wrote from", "then {} said that", "ask {} about", "by {} or"]
+    letter = lambda name, at, i: openings[i].format(name) + f" {at}@mail.example.com today" + f" and {name} came, as we heard long ago" * 9
+    rows = [(i, letter("Zorblax", "z", i)) for i in range(4)] + [(10 + i, letter("Quimby", "q", i)) for i in range(4)]
+    rows += [(20 + i, f"Quimby went home on day {i}") for i in range(9)] + [(40 + i, f"today number {i} came and went, as we heard") for i in range(40)]
+    spans = {r.doc_id: [s.kind for s in r.spans] for r in personal_spans(docs(spark, rows + rows[-1:])).collect()}
+    assert spans[0] == [0] + [4] * 10
+    assert spans[10] == [0] + [5] * 10 and spans[20] == [5] and spans[40] == []
+    assert personal_spans(docs(spark, [])).count() == 0
+
+
+def test_term_filter_lets_all_its_terms_pass(spark):
+    terms = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63 - 1, 20_000)
+    own = TermFilter(spark.createDataFrame([(int(t),) for t in terms[:10_000]], "term long"))
+    passed = own.may_hold(terms)
+    assert passed[:10_000].all() and passed[10_000:].mean() < 0.14
+
+
+def plain_personal(text):
+    """All personal data by form, straight from the patterns."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    forms = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: max(map(int, f.split("."))) <= 255),
+             (r"[0-9]([\x20-]?[0-9])+", lambda f: 13 <= len(digits(f)) <= 19 and luhn(digits(f))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda f: 9 <= len(digits(f)) <= 15)]
+    return [(k, *m.span()) for k, (form, holds) in enumerate(forms) for m in re.finditer(form, text) if holds(m.group())]
+
+
+def test_personal_data_matches_the_patterns():
+    rng = random.Random(8)
+    parts = ["a", "@", ".", "b-c", "1", "22", "255", "256", " ", "-", "+", "(", ")", "%", "é", "\n", "4111 1111 1111 1111", "192.0.2.7", "x@y.example"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 25)))
+        assert find_personal(text) == plain_personal(text), text
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     import corpus_pipeline
 
