@@ -11,7 +11,7 @@ from shelfwatch.llm.components import components
 from shelfwatch.llm.language import language_spans, train_languages
 from shelfwatch.llm.near_duplicates import near_duplicate_groups
 from shelfwatch.llm.perplexity import quality_rules
-from shelfwatch.llm.weak_labels import quality_scores
+from shelfwatch.llm.weak_labels import LABELLERS, quality_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Null, empty, blank, one-word, non-ASCII and very long texts.
@@ -143,6 +143,26 @@ def test_classifier_learns_from_votes(spark):
     assert not any(kept[i] for i in range(400, 460))
 
 
+def test_classifier_learns_abuse_from_labels(spark):
+    """Made-up texts: in one language abuse is several mild words, in the other one stem in many forms."""
+    rng = random.Random(9)
+    speak = lambda sounds, n: ["".join(rng.choice(sounds) for _ in range(3)) for _ in range(n)]
+    rows = []
+    for i in range(400):
+        words = speak("ka lo mi ta ru ne so".split() if i % 2 else "sch ung ber ein ost ach".split(), 90)
+        if i % 10 < 2:
+            words[::18] = rng.sample(["idiot", "clown", "moron", "loser", "trash", "scum"], 5) if i % 2 else [
+                "grobian" + end for end in rng.sample(["", "e", "en", "er", "isch", "s"], 5)]
+        elif i % 10 == 3:
+            words[5] = "idiot"  # quoted once
+        rows.append((i, " ".join(words), int(i % 10 < 2)))
+    table = spark.createDataFrame(rows + [(None, None, None), (900, "", 1)], "doc_id long, text string, toxic int")
+    judged = quality_scores(table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic")).where("doc_id < 400").collect()
+    abuse = {r.doc_id for r in judged if r.votes >> LABELLERS.index("abuse") & 1}
+    assert abuse == {i for i, _, toxic in rows if toxic}
+    assert quality_scores(table.drop("toxic").limit(0), table.select("doc_id", "toxic").limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     rng = random.Random(4)
