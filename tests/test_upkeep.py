@@ -1,12 +1,13 @@
 """Forecast upkeep, tracker start and relisted items against day-by-day runs, SQL and plain loops."""
 
+import itertools
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.relisting import relisted_items
+from shelfwatch.operators.relisting import match_keys, relisted_items
 from shelfwatch.plans import forecasting, market, runs, tracking
 from shelfwatch.schemas import PRODUCT_CATALOG
 from shelfwatch.sources import tables
@@ -98,3 +99,30 @@ def test_relisted_items_match_all_pairs(spark):
             want[i] = (-max(scored)[1], max(scored)[0], len(scored))
     found = {r.itemid: (r.matched_itemid, r.similarity, r.candidates) for r in relisted_items(snap, catalog(spark, old)).collect()}
     assert found == want and want
+
+
+def test_relisted_items_with_long_names_match_all_pairs(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(60)]
+    names = []  # made-up names of 9 to 50 words, in families that differ by a few words
+    for size in (9, 10, 11, 12, 13, 14, 16, 20, 30, 50):
+        base = rng.sample(vocabulary, size)
+        names += [" ".join(rng.sample(kept := rng.sample(base, size - rng.randrange(size // 4 + 1)), len(kept))) for _ in range(12)]
+    old = [(i, "books", name, 1.0, 0) for i, name in enumerate(names, 1) if i % 2]
+    new = [(1000 + i, name) for i, name in enumerate(names) if i % 2]
+    snap = snapshot(spark, [(i, day(2), i, 1.0, 1) for i, _ in new]).drop("name").join(
+        spark.createDataFrame(new, "itemid long, name string"), "itemid")
+    want = {}
+    for i, name in new:
+        scored = [len(set(name.split()) & set(o[2].split())) / len(set(name.split()) | set(o[2].split())) for o in old]
+        if max(scored) >= 0.75:
+            want[i] = (max(scored), sum(s >= 0.75 for s in scored))
+    assert {r.itemid: (r.similarity, r.candidates) for r in relisted_items(snap, catalog(spark, old)).collect()} == want and want
+
+
+def test_unlike_names_of_common_words_never_meet(spark):
+    names = [sorted(set(name)) for name in itertools.combinations("abcdefghijk", 6)]  # all words are common
+    rows = spark.createDataFrame(list(enumerate(names)), "id long, words array<string>")
+    common = spark.createDataFrame([({w: 1 for w in "abcdefghijk"},)], "_common map<string, long>")
+    met = match_keys(rows, 75, common, True).join(match_keys(rows, 75, common, False).withColumnRenamed("id", "other"), "key")
+    assert {(r.id, r.other) for r in met.collect()} == {(i, i) for i in range(len(names))}
