@@ -17,6 +17,8 @@ from shelfwatch.operators.sequence import (DEFAULT_BUCKET_WIDTH, carry_across_gr
                                            fill_within_groups, group_fill_summary, seq_bucket)
 
 PANEL_VALUES = ["itemsoldcntshow", "price", "previous_price", "previous_sold"]
+#: Log rows or generated item-days that one task sorts, about: it bounds the memory of a task.
+TASK_ROWS = 1 << 20
 PANEL_COLUMNS = ["itemid", "date", "category", *PANEL_VALUES, "seq"]
 
 
@@ -26,13 +28,24 @@ def date_bounds(changes: DataFrame):
     return row["lo"], row["hi"]
 
 
+def panel_size(changes: DataFrame):
+    """:func:`date_bounds`, and the number of tasks among which to deal the log and every item's days."""
+    row = changes.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("rows"),
+                      F.approx_count_distinct("itemid").alias("items")).first()
+    days = (row["hi"] - row["lo"]).days + 1 if row["lo"] else 0
+    tasks = -(-max(row["rows"], row["items"] * days) // TASK_ROWS)
+    return row["lo"], row["hi"], max(changes.sparkSession.sparkContext.defaultParallelism, tasks)
+
+
 _GROUP_ORDER = ["date", "_b"]
 
 
 def _filled_log(changes: DataFrame, catalog: DataFrame, values: list[str],
-                bucket_width: int) -> tuple[DataFrame, DataFrame]:
+                bucket_width: int, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Log rows with category and filled ``values``, and the per-group summary they were filled from."""
     log = changes.select("itemid", "date", *values, "seq").withColumn("_b", seq_bucket("seq", bucket_width))
+    if tasks:
+        log = log.repartition(tasks, "itemid", *_GROUP_ORDER)
     summary = (group_fill_summary(log, "itemid", _GROUP_ORDER, ["seq"], values)
                .join(first_catalog_row(catalog, ["category"]), "itemid", "left"))
     carried = carry_across_groups(summary, "itemid", _GROUP_ORDER, values)
@@ -55,8 +68,8 @@ def panel_parts(changes: DataFrame, catalog: DataFrame,
     first group the days before it), so the item-by-day table is never
     shuffled, sorted or joined.
     """
-    lo, hi = date_bounds(changes)
-    real, carried = _filled_log(changes, catalog, PANEL_VALUES, bucket_width)
+    lo, hi, tasks = panel_size(changes)
+    real, carried = _filled_log(changes, catalog, PANEL_VALUES, bucket_width, tasks)
     ordered = Window.partitionBy("itemid").orderBy(*_GROUP_ORDER)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in PANEL_VALUES:
@@ -121,9 +134,9 @@ def daily_item_series(panel: DataFrame) -> DataFrame:
 
 
 def observed_item_days(changes: DataFrame, catalog: DataFrame,
-                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH, tasks: int | None = None) -> DataFrame:
     """:func:`daily_item_series` of the days with log rows, plus the day's first and last filled values."""
-    real, _ = _filled_log(changes, catalog, ["itemsoldcntshow", "price"], bucket_width)
+    real, _ = _filled_log(changes, catalog, ["itemsoldcntshow", "price"], bucket_width, tasks)
     return real.groupBy("itemid", "category", "date").agg(
         F.sum("itemsoldcntshow").alias("itemsoldcntshow"),
         F.sum(money("price")).alias("_price_sum"),
@@ -132,7 +145,7 @@ def observed_item_days(changes: DataFrame, catalog: DataFrame,
           for c in ("itemsoldcntshow", "price")])
 
 
-def fill_item_days(observed: DataFrame, lo, hi) -> DataFrame:
+def fill_item_days(observed: DataFrame, lo, hi, tasks: int | None = None) -> DataFrame:
     """:func:`daily_item_series` on every day from ``lo`` to ``hi``, from :func:`observed_item_days`.
 
     With ``lo`` None each item's days begin with its first observed one.
@@ -140,8 +153,11 @@ def fill_item_days(observed: DataFrame, lo, hi) -> DataFrame:
     Observed days are distributed by item; each then emits itself and the
     days up to the next one (an item's first day also those before it).  The
     result is still distributed by item, so per-item windows and aggregates
-    on it need no shuffle of the much larger item-by-day table.
+    on it need no shuffle of the much larger item-by-day table.  Its size does not show in
+    the observed days, so these are dealt to ``tasks`` (see :func:`panel_size`) if given.
     """
+    if tasks:
+        observed = observed.repartition(tasks, "itemid")
     ordered = Window.partitionBy("itemid").orderBy("date")
     start = F.when(F.lag("date").over(ordered).isNull(), F.coalesce(F.lit(lo).cast("date"), "date")).otherwise(F.col("date"))
     end = F.coalesce(F.date_sub(F.lead("date").over(ordered), 1), F.lit(hi).cast("date"))

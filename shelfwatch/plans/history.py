@@ -48,8 +48,9 @@ def listing_turnover(spark: SparkSession, base: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Errors of the item forecasts on every past day, per category, beside those of repeating the last value."""
     changes = tables.product_changes(spark, base)
-    observed = pn.observed_item_days(changes, tables.product_catalog(spark, base))
-    daily = pn.fill_item_days(observed, None, pn.date_bounds(changes)[1])
+    _, last, tasks = pn.panel_size(changes)
+    observed = pn.observed_item_days(changes, tables.product_catalog(spark, base), tasks=tasks)
+    daily = pn.fill_item_days(observed, None, last, tasks)
     return fc.forecast_backtest(daily, settings.SMA_WINDOW, settings.HORIZON)
 
 

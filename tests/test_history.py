@@ -166,3 +166,12 @@ def test_nightly_report_is_kept_up(spark, scratch):
     for night in (2, 3, 4, 3, 4):
         found = runs.run_nightly(pages.filter(F.col("run_date") == day(night)), cat, log, store)
     assert _rows(found, columns) == whole
+
+
+def test_tasks_grow_with_the_days_they_generate(spark, monkeypatch):
+    monkeypatch.setattr(pn, "TASK_ROWS", 200)
+    log = changes(spark, [(item, item, day(1 + item % 2 * 29), 1, 1.0, 1.0, 0) for item in range(200)])  # 200 items, 30 days
+    lo, hi, tasks = pn.panel_size(log)
+    daily = pn.fill_item_days(pn.observed_item_days(log, catalog(spark, []), tasks=tasks), lo, hi, tasks)
+    held = [r["count"] for r in daily.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 6000 and len(held) > 20 and max(held) < 600
