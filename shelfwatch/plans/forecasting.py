@@ -29,8 +29,9 @@ def _panel(spark: SparkSession, base: str) -> DataFrame:
 def _daily(spark: SparkSession, base: str) -> DataFrame:
     """Per-item daily series of the panel, distributed by item before its filler days exist."""
     changes = tables.product_changes(spark, base)
-    observed = pn.observed_item_days(changes, tables.product_catalog(spark, base))
-    return pn.fill_item_days(observed, *pn.date_bounds(changes))
+    lo, hi, tasks = pn.panel_size(changes)
+    observed = pn.observed_item_days(changes, tables.product_catalog(spark, base), tasks=tasks)
+    return pn.fill_item_days(observed, lo, hi, tasks)
 
 
 def filled_item_panel(spark, base):
@@ -153,8 +154,9 @@ def forecast_page_refresh(spark, base):
     forecasts and rankings all come from it.
     """
     changes = tables.product_changes(spark, base)
-    observed = checkpointed(pn.observed_item_days(changes, tables.product_catalog(spark, base)))
-    daily = pn.fill_item_days(observed, *pn.date_bounds(changes))
+    lo, hi, tasks = pn.panel_size(changes)
+    observed = checkpointed(pn.observed_item_days(changes, tables.product_catalog(spark, base), tasks=tasks))
+    daily = pn.fill_item_days(observed, lo, hi, tasks)
     by_category = pn.category_daily_from_items(daily)
     history = fc.moving_average(fc.category_series(by_category), ["category", "measure"], W)
     forecasts = fc.linear_forecast(fc.sma_trend(history, ["category", "measure"]), ["category", "measure"], H)

@@ -33,11 +33,11 @@ def forecasts_as_of(log: DataFrame, catalog: DataFrame, dates: DataFrame, window
     day's totals are kept apart by the date they became known, and every issuing date adds up
     what was known of its last ``window`` days and of those one day earlier.
     """
-    lo, hi = pn.date_bounds(log)
-    observed = pn.observed_item_days(log, catalog).filter("category is not null")
+    lo, hi, tasks = pn.panel_size(log)
+    observed = pn.observed_item_days(log, catalog, tasks=tasks).filter("category is not null")
     priced = F.when(F.col("price").isNotNull(), F.col("date"))
     known = log.groupBy("itemid").agg(F.min("date").alias("_seen"), F.min(priced).alias("_priced"))
-    daily = pn.fill_item_days(observed, lo, hi).join(known, "itemid")
+    daily = pn.fill_item_days(observed, lo, hi, tasks).join(known, "itemid")
     per_day = daily.groupBy("category", "date", F.greatest("date", "_seen").alias("_from"),
                             F.greatest("date", F.coalesce("_priced", "date")).alias("_price_from")).agg(
         F.sum("itemsoldcntshow").cast("decimal(38,6)").alias("sold"), F.coalesce(F.sum("_price_sum"), F.lit(0)).alias("price"))
